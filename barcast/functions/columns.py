@@ -51,7 +51,7 @@ def parse_instant(text: Column | str) -> Column:
 def parse_day(text: Column | str) -> Column:
     """Parse strict ``YYYY-MM-DD`` text into a date; NULL for anything else."""
     s = _col(text)
-    return F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def fixed_text(c: Column | str, decimals: int) -> Column:

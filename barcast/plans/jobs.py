@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.functions.columns import nan_to_null, utc_midnight
+from barcast.functions.columns import utc_midnight
 from barcast.operators import bars as B
 from barcast.operators import features as FT
 from barcast.operators import forecast as FC
@@ -19,12 +19,7 @@ from barcast.operators import posts as P
 from barcast.operators import reports as R
 from barcast.operators import sentiment as SN
 from barcast.operators import sequences as SQ
-from barcast.plans import forest as FO
-from barcast.plans import lstm as LS
 from barcast.session import scratch_path
-from barcast.sources import export as EX
-from barcast.sources import scraped as SC
-from barcast.sources import uploads as UP
 from barcast.sources.tables import read_table
 
 # --- shared building blocks ---------------------------------------------------
@@ -186,8 +181,7 @@ def recent_posts(spark, base_dir, as_of: str = "2024-12-31"):
 
 
 def search_posts(spark, base_dir, term: str | None = None, since: str | None = None, until: str | None = None):
-    """Posts mentioning ``term`` (default: the ticker with the most posts is not assumed;
-    the first ticker of the tickers table by name order) as a whole word."""
+    """Posts mentioning ``term`` as a whole word; the default term is the first ticker by name."""
     if term is None:
         term = read_table(spark, base_dir, "tickers").agg(F.min("ticker")).first()[0]
     return P.search_posts(read_table(spark, base_dir, "posts"), term, since, until)
@@ -308,3 +302,17 @@ def dashboard_summary(spark, base_dir, start: str | None = None, end: str | None
 
 def regression_metrics(spark, base_dir):
     return R.persistence_metrics(training(spark, base_dir))
+
+
+# --- history extraction --------------------------------------------------------
+
+
+def fetch_history(spark, base_dir, as_of: str = "2024-12-31", tickers: list[str] | None = None) -> DataFrame:
+    """Current bars of the last ten years before ``as_of`` (``add_months`` arithmetic)."""
+    d = F.to_date(F.lit(as_of))
+    bars = read_table(spark, base_dir, "bars")
+    if tickers is not None:
+        bars = bars.where(F.col("ticker").isin(list(tickers)))
+    # Bounds on the raw date reach the scan; version choice only sees rows in range.
+    bars = bars.where((F.col("date") >= F.add_months(d, -120)) & (F.col("date") < d))
+    return B.current_bars(bars)
