@@ -20,6 +20,9 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def local_session(app_name: str = "barcast", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the library expects (UTC, AQE, no UI)."""
+    # Python workers inherit the driver's environment in local mode.
+    for var in ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS"):
+        os.environ.setdefault(var, "1")
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -31,6 +34,10 @@ def local_session(app_name: str = "barcast", cores: int = 8, shuffle_partitions:
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        # Each task already runs on its own core: one BLAS thread per Python worker.
+        .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
+        .config("spark.executorEnv.OMP_NUM_THREADS", "1")
+        .config("spark.executorEnv.MKL_NUM_THREADS", "1")
         .getOrCreate()
     )
 
