@@ -306,7 +306,7 @@ FROM s"""
 
 MONTHLY_FORECAST_SQL = "WITH " + FORECASTS_CTE + """
 SELECT ticker, CAST(date_trunc('month', date) AS DATE) AS month, avg(predicted_close) AS mean_close,
-       arg_max(predicted_close, date) AS last_close, count(*) AS n
+       arg_max_null(predicted_close, date) AS last_close, count(*) AS n
 FROM fc GROUP BY ALL"""
 
 FORECAST_OVERLAY_SQL = "WITH " + FORECASTS_CTE + "," + DATED_POSTS_CTE + """
@@ -314,7 +314,7 @@ SELECT f.ticker, f.date, f.predicted_close, 100 * d.sentiment AS sentiment_pct
 FROM fc f LEFT JOIN daily d ON f.ticker = d.ticker AND f.date = d.day"""
 
 APPEND_FORECAST_BARS_SQL = "WITH " + MERGED_CTE + """,
-last AS (SELECT ticker, max(date) AS d, arg_max(close, date) AS p FROM cur GROUP BY ticker)
+last AS (SELECT ticker, max(date) AS d, arg_max_null(close, date) AS p FROM cur GROUP BY ticker)
 SELECT ticker, date, open, high, low, close, adj_close, volume, sentiment, false AS synthetic FROM merged
 UNION ALL
 SELECT ticker, CAST(d + INTERVAL 1 DAY AS DATE), p, p, p, p, CAST(NULL AS DOUBLE), CAST(0 AS BIGINT), 0.0, true
@@ -328,7 +328,7 @@ FROM (SELECT DISTINCT ON (post_id) * FROM posts)"""
 
 DASHBOARD_SUMMARY_SQL = "WITH " + FORECASTS_CTE + "," + DATED_POSTS_CTE + """,
 f AS (SELECT ticker, avg(predicted_close) AS a, max(date) AS latest_date,
-             arg_max(predicted_close, date) AS latest_forecast FROM fc GROUP BY ticker),
+             arg_max_null(predicted_close, date) AS latest_forecast FROM fc GROUP BY ticker),
 s AS (SELECT ticker, avg(sentiment) AS sentiment_mean, sum(count) AS cnt FROM daily GROUP BY ticker)
 SELECT t.ticker, coalesce(f.a, 0.0) AS forecast_average, f.latest_date, f.latest_forecast,
        s.sentiment_mean, CAST(coalesce(s.cnt, 0) AS BIGINT) AS sentiment_count,
