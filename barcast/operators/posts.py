@@ -34,9 +34,20 @@ def dated_posts(posts: DataFrame) -> DataFrame:
 
 
 def daily_sentiment(posts: DataFrame) -> DataFrame:
-    """Per (ticker, day) with posts: mean of non-null scores and count of non-null content."""
-    return dated_posts(posts).groupBy("ticker", "day").agg(
-        F.avg("sentiment").alias("sentiment"), F.count("content").alias("count")
+    """Per (ticker, day) with posts: mean of non-null scores and count of non-null content.
+
+    Copies of a post share (post_id, ticker, ts), so deduplicating on that key keeps
+    one row per post; the aggregates carry only fixed-width values (a score and a
+    has-content flag), so both stages run as hash aggregates with map-side combining.
+    """
+    one = (
+        posts.where(F.col("ts").isNotNull())
+        .groupBy("post_id", "ticker", "ts")
+        .agg(F.first(nan_to_null("sentiment"), ignorenulls=True).alias("s"),
+             F.max(F.col("content").isNotNull().cast("int")).alias("c"))
+    )
+    return one.groupBy("ticker", utc_day("ts").alias("day")).agg(
+        F.avg("s").alias("sentiment"), F.sum("c").cast("long").alias("count")
     )
 
 

@@ -30,8 +30,9 @@ def current(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merged(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current bars with daily mean sentiment (0.0 without posts), bars shuffled once."""
     posts = read_table(spark, base_dir, "posts")
-    return FT.merge_sentiment(current(spark, base_dir), P.daily_sentiment(posts))
+    return FT.merge_sentiment_versions(read_table(spark, base_dir, "bars"), P.daily_sentiment(posts))
 
 
 def training(spark: SparkSession, base_dir: str) -> DataFrame:
