@@ -29,9 +29,13 @@ def stream_bar_upsert(spark, base_dir, out_dir: str | None = None):
 
 def stream_ingest_posts(spark, base_dir, out_dir: str | None = None):
     out = out_dir or scratch_path(spark, "post-stream")
-    q = ST.start_post_ingest(table_stream(spark, base_dir, "post_lines"), f"{out}/posts", f"{out}/_checkpoint",
-                             skipped_dir=f"{out}/skipped")
-    q.awaitTermination()
+    lines = table_stream(spark, base_dir, "post_lines")
+    queries = [
+        ST.start_post_ingest(lines, f"{out}/posts", f"{out}/_checkpoint/posts"),
+        ST.start_skipped_counts(lines, f"{out}/skipped", f"{out}/_checkpoint/skipped"),
+    ]
+    for q in queries:
+        q.awaitTermination()
     return ST.read_post_table(spark, f"{out}/posts")
 
 

@@ -14,12 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from barcast.operators.bars import VERSION_COLS, latest_versions
 from barcast.sources import scraped as SC
 from barcast.sources.export import _fs
 from barcast.operators import sentiment as SN
 from barcast.functions.columns import utc_day
+from barcast.session import ship_package
 
 
 def _batch_dir(table_dir: str, batch_id: int) -> str:
@@ -76,29 +78,54 @@ def read_bar_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # --- posts from scraped lines ----------------------------------------------------
 
+POST_SCHEMA = "post_id bigint, ticker string, ts timestamp, username string, content string, first_scraped_at timestamp"
 
-def _new_first_arrivals(batch_lines: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
-    """Posts of this batch not seen in an earlier batch, each at its first arrival."""
-    firsts = SC.first_arrivals(SC.parse_scraped_lines(batch_lines))
-    seen = read_batches(batch_lines.sparkSession, table_dir, before=batch_id)
-    if seen is not None:
-        firsts = firsts.join(seen.select("post_id"), "post_id", "left_anti")
-    return firsts
 
+def _first_arrival(key, pdfs, state):
+    """Emit a post the first time its id is seen: its least (scraped_at, ticker) version."""
+    import pandas as pd
 
-def start_post_ingest(lines: DataFrame, table_dir: str, checkpoint_dir: str, skipped_dir: str | None = None,
-                      once: bool = True) -> StreamingQuery:
-    """Parse a stream of scraped lines into a posts table, one row per post id.
+    if state.exists:
+        return
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    if pdf.empty:
+        return
+    first = pdf.sort_values(["scraped_at", "ticker"], kind="mergesort").head(1)
+    state.update((True,))
+    yield pd.DataFrame({
+        "post_id": first["post_id"].to_numpy(), "ticker": first["ticker"].to_numpy(),
+        "ts": first["ts"].to_numpy(), "username": first["username"].to_numpy(),
+        "content": first["content"].to_numpy(), "first_scraped_at": first["scraped_at"].to_numpy(),
+    })
 
-    Lines must arrive in ``scraped_at`` order across micro-batches; within a batch
-    the least (scraped_at, ticker) version of a post wins.
+
+def first_arrival_stream(lines: DataFrame) -> DataFrame:
+    """Streaming posts parsed from scraped lines, each post id emitted once, at first arrival.
+
+    A stateful operator keyed by post id keeps one flag per id in the state store,
+    so each micro-batch costs lookups for its own ids only and a restart resumes
+    from the checkpointed state. Lines must arrive in ``scraped_at`` order across
+    micro-batches; within a batch the least (scraped_at, ticker) version wins.
     """
+    ship_package(lines.sparkSession)
+    parsed = SC.parse_scraped_lines(lines).where(F.col("post_id").isNotNull())
+    return parsed.groupBy("post_id").applyInPandasWithState(
+        _first_arrival, POST_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def start_post_ingest(lines: DataFrame, table_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
+    """Parse a stream of scraped lines into a posts table, one row per post id."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        _new_first_arrivals(batch, table_dir, batch_id).write.mode("overwrite").parquet(_batch_dir(table_dir, batch_id))
-        if skipped_dir is not None:
-            SC.skipped_line_counts(batch).write.mode("overwrite").parquet(_batch_dir(skipped_dir, batch_id))
-        batch.unpersist()
+        batch.write.mode("overwrite").parquet(_batch_dir(table_dir, batch_id))
+
+    return _start(first_arrival_stream(lines), handle, checkpoint_dir, once)
+
+
+def start_skipped_counts(lines: DataFrame, counts_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
+    """Per micro-batch and ticker, the number of lines that were not JSON objects."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        SC.skipped_line_counts(batch).write.mode("overwrite").parquet(_batch_dir(counts_dir, batch_id))
 
     return _start(lines, handle, checkpoint_dir, once)
 
@@ -115,22 +142,21 @@ def start_daily_sentiment(lines: DataFrame, lexicon: DataFrame, posts_dir: str,
                           checkpoint_dir: str, once: bool = True) -> StreamingQuery:
     """Running daily sentiment per ticker from scraped lines, late posts included.
 
-    Each batch records its newly seen posts (first arrival) and adds their count
-    and score sum to their (ticker, UTC day); a day is updated whenever posts for
-    it arrive, however late.
+    Each batch receives the posts seen for the first time, records them, and adds
+    their count and score sum to their (ticker, UTC day); a day is updated whenever
+    posts for it arrive, however late.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _new_first_arrivals(batch, posts_dir, batch_id).cache()
+        new = batch.cache()
         new.write.mode("overwrite").parquet(_batch_dir(posts_dir, batch_id))
-        dated = new.where(F.col("ts").isNotNull())
-        scored = SN.with_scores(dated, lexicon)
+        scored = SN.with_scores(new.where(F.col("ts").isNotNull()), lexicon)
         agg = scored.groupBy("ticker", utc_day("ts").alias("day")).agg(
             F.count(F.lit(1)).alias("n_posts"), F.sum("sentiment").alias("score_sum")
         )
         agg.write.mode("overwrite").parquet(_batch_dir(daily_dir, batch_id))
         new.unpersist()
 
-    return _start(lines, handle, checkpoint_dir, once)
+    return _start(first_arrival_stream(lines), handle, checkpoint_dir, once)
 
 
 def read_daily_sentiment(spark: SparkSession, daily_dir: str) -> DataFrame:
