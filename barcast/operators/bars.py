@@ -28,6 +28,17 @@ def series_window(keys=("ticker",), order: str = "date"):
     return Window.partitionBy(*keys).orderBy(order)
 
 
+def next_non_null(c: str, keys=("ticker",), order: str = "date") -> Column:
+    """The value of ``c`` at this row or the nearest later row where it is non-null.
+
+    Written as a running ``last`` over the reversed order: a growing frame is
+    evaluated incrementally, while a frame reaching to the end of the partition
+    would be re-scanned for every row.
+    """
+    rev = Window.partitionBy(*keys).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    return F.last(c, True).over(rev)
+
+
 def latest_versions(bars: DataFrame) -> DataFrame:
     """One row per ``(ticker, date)``: the version with the greatest ``fetched_at``.
 
@@ -106,8 +117,5 @@ def fill_gaps(current: DataFrame, cols=(*PRICE_COLS, "volume")) -> DataFrame:
     """Forward-fill each column from the last known value, then back-fill leading gaps."""
     w = series_window()
     before = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    filled = [
-        F.coalesce(F.last(c, True).over(before), F.first(c, True).over(after)).alias(c) for c in cols
-    ]
+    filled = [F.coalesce(F.last(c, True).over(before), next_non_null(c)).alias(c) for c in cols]
     return current.select("ticker", "date", *filled)

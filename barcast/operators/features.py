@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.operators.bars import series_window
+from barcast.operators.bars import next_non_null, series_window
 
 LAGS = 5
 WINDOWS = (3, 7, 14)
@@ -168,8 +168,7 @@ def sma_backfilled(current: DataFrame, n: int = 5) -> DataFrame:
     """n-row mean of close; missing values take the nearest later mean."""
     w = series_window()
     m = current.select("ticker", "date", *[c.alias("_m") for c in rolling_mean_columns("close", (n,), w)])
-    later = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    return m.select("ticker", "date", F.first("_m", True).over(later).alias(f"sma_{n}"))
+    return m.select("ticker", "date", next_non_null("_m").alias(f"sma_{n}"))
 
 
 def guarded_change(current: DataFrame) -> DataFrame:

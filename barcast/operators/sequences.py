@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.operators.bars import series_window
+from barcast.operators.bars import next_non_null, series_window
 from barcast.operators.features import carried_close, rolling_mean_columns
 
 SEQ_FEATURES = ("close", "pct_change", "sma_5", "sentiment")
@@ -27,8 +27,8 @@ def sequence_features(merged: DataFrame) -> DataFrame:
     )
     prev = F.lag("_x", 1).over(w)
     pct = F.when(prev.isNull() | F.col("_x").isNull() | (prev == 0), F.lit(0.0)).otherwise(F.col("_x") / prev - 1)
-    later = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    sma = F.first("_m", True).over(later)
+    staged = staged.withColumn("_sma", next_non_null("_m"))
+    sma = F.col("_sma")
     return staged.select(
         "ticker",
         "date",
