@@ -379,6 +379,20 @@ rec(ticker, origin, step, c, f, p) AS (
 SELECT ticker, CAST(step AS INTEGER) AS step, CAST(origin + step * INTERVAL 1 DAY AS DATE) AS date, p AS predicted_close
 FROM rec WHERE step > 0"""
 
+# Whole-word, case-insensitive match of a term made of word characters.
+_WORD_MATCH = "regexp_matches(p.content, '(?i)(^|[^\\p{L}\\p{Nd}_])' || t.term || '([^\\p{L}\\p{Nd}_]|$)')"
+
+SEARCH_POSTS_SQL = "WITH " + DATED_POSTS_CTE + f""",
+t AS (SELECT min(ticker) AS term FROM tickers)
+SELECT p.post_id, p.ticker, p.ts, p.username, p.content
+FROM dp p, t WHERE {_WORD_MATCH}"""
+
+CAP_POSTS_SQL = "WITH " + DATED_POSTS_CTE + f""",
+t AS (SELECT DISTINCT ticker AS term FROM tickers),
+m AS (SELECT t.term, p.post_id, p.ts FROM t JOIN dp p ON {_WORD_MATCH})
+SELECT term, CAST(row_number() OVER (PARTITION BY term ORDER BY ts DESC, post_id) AS INTEGER) AS rank, post_id, ts
+FROM m QUALIFY rank <= 100"""
+
 ORACLE_SQL = {
     "lag_features": LAG_FEATURES_SQL,
     "rolling_mean": ROLLING_MEAN_SQL,
@@ -416,4 +430,6 @@ ORACLE_SQL = {
     "clean_posts": CLEAN_POSTS_SQL,
     "dashboard_summary": DASHBOARD_SUMMARY_SQL,
     "recursive_linear_forecast": RECURSIVE_LINEAR_FORECAST_SQL,
+    "search_posts": SEARCH_POSTS_SQL,
+    "cap_posts": CAP_POSTS_SQL,
 }
