@@ -7,8 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.operators import bars as B
-from barcast.operators import forecast as FC
 from barcast.operators import sentiment as SN
 from barcast.plans import jobs as J
 from barcast.session import scratch_path
@@ -70,11 +68,17 @@ def bars_csv_roundtrip(spark, base_dir, out_dir: str | None = None):
     return EX.read_price_csvs(spark, f"{out}/data/*_history.csv")
 
 
-def forecast_csv_roundtrip(spark, base_dir, out_dir: str | None = None):
+def forecast_csv_roundtrip(forecasts: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Write forecasts as predictions_{TICKER}.csv and read the saved forecasts back."""
+    spark = forecasts.sparkSession
     out = out_dir or scratch_path(spark, "forecast-csv")
-    EX.write_per_key_csv(J.forecasts(spark, base_dir), out, "predictions_{}.csv", EX.FORECAST_CSV_COLUMNS)
-    return EX.read_forecast_csvs(spark, f"{out}/predictions_*.csv")
+    EX.write_per_key_csv(forecasts, out, "predictions_{}.csv", EX.FORECAST_CSV_COLUMNS)
+    return saved_forecasts(spark, out)
+
+
+def saved_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts saved by the forecast jobs (``predictions_{TICKER}.csv`` in ``folder``)."""
+    return EX.read_forecast_csvs(spark, f"{folder.rstrip('/')}/predictions_*.csv")
 
 
 def fetch_history_job(spark, base_dir, as_of: str = "2024-12-31", tickers: list[str] | None = None,

@@ -51,11 +51,6 @@ def scaled_samples(spark: SparkSession, base_dir: str, seq_len: int = SQ.SEQ_LEN
     return SQ.chronological_split(samples), stats
 
 
-def forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stand-in saved forecasts: each ticker's last 30 current bars."""
-    return FC.built_forecasts(current(spark, base_dir))
-
-
 # --- bars and series -----------------------------------------------------------
 
 
@@ -243,11 +238,6 @@ def latest_sequence(spark, base_dir, seq_len: int = SQ.SEQ_LEN):
     return SQ.latest_sequence(seq_features(spark, base_dir), seq_len)
 
 
-def advance_sequence(spark, base_dir):
-    """Each latest state advanced by a stand-in prediction of its last close x 1.01."""
-    st = latest_sequence(spark, base_dir)
-    p = F.element_at(F.element_at("seq", -1), 1) * F.lit(1.01)
-    return st.select("ticker", SQ.advance_sequence(F.col("seq"), p).alias("seq"))
 
 
 # --- forecasts and reports -----------------------------------------------------
@@ -257,13 +247,6 @@ def forecast_calendar(spark, base_dir, days: int = 30):
     return FC.forecast_calendar(last_date(spark, base_dir), days)
 
 
-def append_forecast_bars(spark, base_dir):
-    """History plus one synthetic bar per ticker carrying its last close as prediction."""
-    m = merged(spark, base_dir)
-    last = current(spark, base_dir).groupBy("ticker").agg(F.max_by("close", "date").alias("predicted_close"),
-                                                         F.max("date").alias("_d"))
-    preds = last.select("ticker", F.date_add("_d", 1).alias("date"), "predicted_close")
-    return FC.append_forecast_bars(m, preds)
 
 
 LINEAR_WEIGHTS = {
@@ -278,27 +261,16 @@ def recursive_linear_forecast(spark, base_dir, days: int = 30):
     return FC.recursive_forecast_expr(state, FC.linear_score(LINEAR_WEIGHTS), days)
 
 
-def forecast_overlay(spark, base_dir):
-    return FC.forecast_overlay(forecasts(spark, base_dir), daily_sentiment(spark, base_dir))
 
 
-def monthly_forecast(spark, base_dir):
-    return FC.monthly_forecast(forecasts(spark, base_dir))
 
 
-def predictions_api(spark, base_dir, ticker: str | None = None, start: str | None = None, end: str | None = None):
-    if ticker is None:
-        ticker = read_table(spark, base_dir, "tickers").agg(F.min("ticker")).first()[0]
-    return R.predictions_api(forecasts(spark, base_dir), ticker, start, end)
 
 
 def sentiment_api(spark, base_dir, ticker: str | None = None, start: str | None = None, end: str | None = None):
     return R.sentiment_api(read_table(spark, base_dir, "posts"), ticker, start, end)
 
 
-def dashboard_summary(spark, base_dir, start: str | None = None, end: str | None = None):
-    daily = R.sentiment_api(read_table(spark, base_dir, "posts"), None, start, end)
-    return R.dashboard_summary(read_table(spark, base_dir, "tickers"), forecasts(spark, base_dir), daily, start, end)
 
 
 def regression_metrics(spark, base_dir):

@@ -291,12 +291,6 @@ SELECT ticker, date,
             <= floor(0.8 * count(*) OVER (PARTITION BY ticker)) THEN 'train' ELSE 'validation' END AS split
 FROM samples"""
 
-FORECASTS_CTE = CURRENT_BARS_CTE + """,
-fc AS (
-  SELECT ticker, date, close AS predicted_close FROM cur
-  QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date DESC) <= 30
-)"""
-
 FORECAST_CALENDAR_SQL = "WITH " + CURRENT_BARS_CTE + """,
 o AS (SELECT ticker, max(date) AS origin FROM cur GROUP BY ticker),
 s AS (SELECT ticker, origin, unnest(range(1, 31)) AS step FROM o)
@@ -304,41 +298,12 @@ SELECT ticker, CAST(step AS INTEGER) AS step, CAST(origin + step * INTERVAL 1 DA
        strftime(CAST(origin + step * INTERVAL 1 DAY AS DATE), '%Y-%m-%d') AS date_text
 FROM s"""
 
-MONTHLY_FORECAST_SQL = "WITH " + FORECASTS_CTE + """
-SELECT ticker, CAST(date_trunc('month', date) AS DATE) AS month, avg(predicted_close) AS mean_close,
-       arg_max_null(predicted_close, date) AS last_close, count(*) AS n
-FROM fc GROUP BY ALL"""
-
-FORECAST_OVERLAY_SQL = "WITH " + FORECASTS_CTE + "," + DATED_POSTS_CTE + """
-SELECT f.ticker, f.date, f.predicted_close, 100 * d.sentiment AS sentiment_pct
-FROM fc f LEFT JOIN daily d ON f.ticker = d.ticker AND f.date = d.day"""
-
-APPEND_FORECAST_BARS_SQL = "WITH " + MERGED_CTE + """,
-last AS (SELECT ticker, max(date) AS d, arg_max_null(close, date) AS p FROM cur GROUP BY ticker)
-SELECT ticker, date, open, high, low, close, adj_close, volume, sentiment, false AS synthetic FROM merged
-UNION ALL
-SELECT ticker, CAST(d + INTERVAL 1 DAY AS DATE), p, p, p, p, CAST(NULL AS DOUBLE), CAST(0 AS BIGINT), 0.0, true
-FROM last"""
-
 CLEAN_POSTS_SQL = """
 SELECT post_id,
   trim(regexp_replace(regexp_replace(regexp_replace(content, 'https?://\\S*', '', 'g'),
        '@[[:alnum:]_]+', '', 'g'), '\\s+', ' ', 'g')) AS content
 FROM (SELECT DISTINCT ON (post_id) * FROM posts)"""
 
-DASHBOARD_SUMMARY_SQL = "WITH " + FORECASTS_CTE + "," + DATED_POSTS_CTE + """,
-f AS (SELECT ticker, avg(predicted_close) AS a, max(date) AS latest_date,
-             arg_max_null(predicted_close, date) AS latest_forecast FROM fc GROUP BY ticker),
-s AS (SELECT ticker, avg(sentiment) AS sentiment_mean, sum(count) AS cnt FROM daily GROUP BY ticker)
-SELECT t.ticker, coalesce(f.a, 0.0) AS forecast_average, f.latest_date, f.latest_forecast,
-       s.sentiment_mean, CAST(coalesce(s.cnt, 0) AS BIGINT) AS sentiment_count,
-       printf('%.2f', round(CAST(coalesce(f.a, 0.0) AS DECIMAL(38, 10)), 2)) AS average_text,
-       CASE WHEN f.latest_forecast IS NOT NULL
-            THEN printf('%.2f', round(CAST(f.latest_forecast AS DECIMAL(38, 10)), 2)) END AS latest_text,
-       CASE WHEN s.sentiment_mean IS NOT NULL
-            THEN printf('%.3f', round(CAST(s.sentiment_mean AS DECIMAL(38, 10)), 3)) END AS sentiment_text
-FROM tickers t LEFT JOIN f USING (ticker) LEFT JOIN s USING (ticker)"""
-
 RECURSIVE_LINEAR_FORECAST_SQL = "WITH RECURSIVE " + FEATURES_CTE + """,
 tailc AS (
   SELECT ticker, date, close, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rd FROM merged
@@ -424,11 +389,7 @@ ORACLE_SQL = {
     "apply_scaler": APPLY_SCALER_SQL,
     "chronological_split": CHRONOLOGICAL_SPLIT_SQL,
     "forecast_calendar": FORECAST_CALENDAR_SQL,
-    "monthly_forecast": MONTHLY_FORECAST_SQL,
-    "forecast_overlay": FORECAST_OVERLAY_SQL,
-    "append_forecast_bars": APPEND_FORECAST_BARS_SQL,
     "clean_posts": CLEAN_POSTS_SQL,
-    "dashboard_summary": DASHBOARD_SUMMARY_SQL,
     "recursive_linear_forecast": RECURSIVE_LINEAR_FORECAST_SQL,
     "search_posts": SEARCH_POSTS_SQL,
     "cap_posts": CAP_POSTS_SQL,

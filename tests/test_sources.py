@@ -8,7 +8,6 @@ import io
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from barcast.operators import bars as B
 from barcast.sources import export as EX
