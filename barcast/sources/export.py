@@ -9,6 +9,8 @@ through the Hadoop file-system API, a metadata operation per file.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,18 +32,18 @@ def write_per_key_csv(df: DataFrame, out_dir: str, name_pattern: str, columns, k
                       order: str = "date") -> list[str]:
     """Write one CSV file per ``key`` value named ``name_pattern.format(key value)``.
 
-    ``columns`` maps DataFrame columns to header names. Existing files with the
-    same names are replaced. Returns the written paths.
+    ``columns`` maps DataFrame columns to header names. Files with the same names
+    are replaced by an atomic rename. Returns the written paths.
     """
     spark = df.sparkSession
-    staging = f"{out_dir.rstrip('/')}/_staging"
+    staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     cols = [F.col(src).alias(dst) for src, dst in columns]
     (
         df.select(F.col(key), *cols, F.col(order).alias("_order"))
         .repartition(key)
         .sortWithinPartitions(key, "_order")
         .drop("_order")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(key)
         .option("header", True)
         .option("escape", '"')
@@ -51,6 +53,9 @@ def write_per_key_csv(df: DataFrame, out_dir: str, name_pattern: str, columns, k
     )
     fs, staging_path = _fs(spark, staging)
     jvm = spark._jvm
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(staging_path.toUri(), spark._jsc.hadoopConfiguration())
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     written = []
     for status in fs.listStatus(staging_path):
         sub = status.getPath()
@@ -63,11 +68,9 @@ def write_per_key_csv(df: DataFrame, out_dir: str, name_pattern: str, columns, k
             continue
         target = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{name_pattern.format(value)}")
         fs.mkdirs(target.getParent())
-        if fs.exists(target):
-            fs.delete(target, False)
-        fs.rename(parts[0], target)
+        fc.rename(parts[0], target, overwrite)  # atomic replace of an earlier export
         written.append(target.toString())
-    fs.delete(staging_path, True)
+    fs.delete(staging_path, True)  # the staging folder this call created
     return written
 
 
