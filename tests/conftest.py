@@ -20,7 +20,7 @@ def spark():
     s = local_session("barcast-tests", cores=8, shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="barcast-test-ckpt-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="barcast-test-ckpt-"))
     yield s
 
 
