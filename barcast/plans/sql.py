@@ -358,6 +358,74 @@ m AS (SELECT t.term, p.post_id, p.ts FROM t JOIN dp p ON {_WORD_MATCH})
 SELECT term, CAST(row_number() OVER (PARTITION BY term ORDER BY ts DESC, post_id) AS INTEGER) AS rank, post_id, ts
 FROM m QUALIFY rank <= 100"""
 
+def _price_field(name: str) -> str:
+    """The field under a cleaned header name, NULL if absent or a null token."""
+    raw = f"CASE WHEN list_contains(header, '{name}') THEN fields[list_position(header, '{name}')] END"
+    return f"CASE WHEN lower({raw}) IN ('', 'nan', 'null') THEN NULL ELSE {raw} END"
+
+
+INGEST_PRICE_FILES_SQL = f"""
+WITH f AS (SELECT file_name, body FROM csv_files WHERE kind = 'prices'),
+lines AS (
+  SELECT file_name, unnest(range(1, len(string_split(body, chr(10))) + 1)) AS line_no,
+         unnest(string_split(body, chr(10))) AS raw0
+  FROM f
+),
+l AS (SELECT file_name, line_no, regexp_replace(raw0, '\r$', '') AS raw FROM lines),
+h AS (
+  SELECT file_name, list_transform(string_split(raw, ','),
+         lambda x: lower(trim(regexp_replace(x, '^' || chr(65279), '')))) AS header
+  FROM l WHERE line_no = 1
+),
+d AS (
+  SELECT l.file_name, l.line_no, h.header, string_split(l.raw, ',') AS fields
+  FROM l JOIN h USING (file_name) WHERE l.line_no > 1 AND l.raw <> ''
+),
+t AS (
+  SELECT file_name, line_no, header, fields,
+    {_price_field('date')} AS date_t, {_price_field('open')} AS open_t, {_price_field('high')} AS high_t,
+    {_price_field('low')} AS low_t, {_price_field('close')} AS close_t,
+    {_price_field('adj close')} AS adj_t, {_price_field('volume')} AS vol_t
+  FROM d
+),
+typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(trim(date_t), '\d{{4}}-\d{{2}}-\d{{2}}')
+         THEN CAST(try_strptime(trim(date_t), '%Y-%m-%d') AS DATE) END AS date,
+    TRY_CAST(trim(open_t) AS DOUBLE) AS open, TRY_CAST(trim(high_t) AS DOUBLE) AS high,
+    TRY_CAST(trim(low_t) AS DOUBLE) AS low, TRY_CAST(trim(close_t) AS DOUBLE) AS close,
+    TRY_CAST(trim(adj_t) AS DOUBLE) AS adj_close,
+    CASE WHEN regexp_full_match(trim(vol_t), '[+-]?\d+') THEN TRY_CAST(trim(vol_t) AS BIGINT) END AS volume
+  FROM t
+)
+SELECT file_name, CAST(line_no AS INTEGER) AS line_no,
+  CASE WHEN file_name <> 'data/shared_history.csv'
+       THEN nullif(regexp_extract(file_name, '^data/(.+?)_history\.csv$', 1), '') END AS ticker,
+  date, open, high, low, close, adj_close, volume
+FROM typed
+WHERE list_contains(header, 'date') AND list_contains(header, 'close')
+  AND len(fields) = len(header) AND date IS NOT NULL
+  AND NOT (open_t IS NOT NULL AND open IS NULL) AND NOT (high_t IS NOT NULL AND high IS NULL)
+  AND NOT (low_t IS NOT NULL AND low IS NULL) AND NOT (close_t IS NOT NULL AND close IS NULL)
+  AND NOT (adj_t IS NOT NULL AND adj_close IS NULL) AND NOT (vol_t IS NOT NULL AND volume IS NULL)
+"""
+
+UPSERT_PRICE_FILES_SQL = f"""
+WITH ing AS ({INGEST_PRICE_FILES_SQL}),
+v AS (
+  SELECT ticker, date, open, high, low, close, adj_close, volume, 'bars' AS source, fetched_at AS version_at,
+         0 AS prio, CAST(NULL AS VARCHAR) AS fname, CAST(NULL AS INTEGER) AS line
+  FROM bars
+  UNION ALL
+  SELECT i.ticker, i.date, i.open, i.high, i.low, i.close, i.adj_close, i.volume, 'file', c.written_at,
+         1, i.file_name, i.line_no
+  FROM ing i JOIN csv_files c USING (file_name) WHERE i.ticker IS NOT NULL
+)
+SELECT ticker, date, open, high, low, close, adj_close, volume, source, version_at FROM v
+QUALIFY row_number() OVER (PARTITION BY ticker, date
+                           ORDER BY version_at DESC, prio DESC, fname DESC NULLS LAST, line DESC NULLS LAST) = 1
+"""
+
 ORACLE_SQL = {
     "lag_features": LAG_FEATURES_SQL,
     "rolling_mean": ROLLING_MEAN_SQL,
@@ -393,4 +461,6 @@ ORACLE_SQL = {
     "recursive_linear_forecast": RECURSIVE_LINEAR_FORECAST_SQL,
     "search_posts": SEARCH_POSTS_SQL,
     "cap_posts": CAP_POSTS_SQL,
+    "ingest_price_files": INGEST_PRICE_FILES_SQL,
+    "upsert_price_files": UPSERT_PRICE_FILES_SQL,
 }

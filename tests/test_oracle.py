@@ -6,11 +6,11 @@ import os
 
 import pytest
 
-from barcast.plans import jobs
+from barcast.plans import file_jobs, jobs
 from barcast.plans.sql import ORACLE_SQL
 from tests.conftest import assert_same_rows, duckdb_query, spark_to_pandas
 
-JOBS = {name: getattr(jobs, name) for name in ORACLE_SQL}
+JOBS = {name: getattr(jobs, name, None) or getattr(file_jobs, name) for name in ORACLE_SQL}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
