@@ -426,6 +426,28 @@ QUALIFY row_number() OVER (PARTITION BY ticker, date
                            ORDER BY version_at DESC, prio DESC, fname DESC NULLS LAST, line DESC NULLS LAST) = 1
 """
 
+SCRAPED_OBJECTS_CTE = """
+obj AS (
+  SELECT scraped_at, ticker, line,
+         json_extract_string(line, '$.id') AS id_t,
+         json_extract_string(line, '$.date') AS date_t,
+         json_extract_string(line, '$.content') AS content,
+         CASE WHEN json_type(line, '$.user') = 'OBJECT' THEN json_extract_string(line, '$.user.username') END AS username
+  FROM post_lines
+  WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+)"""
+
+PARSE_SCRAPED_LINES_SQL = "WITH " + SCRAPED_OBJECTS_CTE + """
+SELECT scraped_at, ticker,
+       CASE WHEN regexp_full_match(id_t, '-?\\d+') THEN TRY_CAST(id_t AS BIGINT) END AS post_id,
+       TRY_CAST(date_t AS TIMESTAMPTZ) AS ts, username, content
+FROM obj"""
+
+PARSE_POST_DATES_SQL = "WITH " + SCRAPED_OBJECTS_CTE + """
+SELECT scraped_at, ticker, date_t AS date_text, TRY_CAST(date_t AS TIMESTAMPTZ) AS ts,
+       CAST(timezone('UTC', TRY_CAST(date_t AS TIMESTAMPTZ)) AS DATE) AS day
+FROM obj WHERE date_t IS NOT NULL"""
+
 ORACLE_SQL = {
     "lag_features": LAG_FEATURES_SQL,
     "rolling_mean": ROLLING_MEAN_SQL,
@@ -463,4 +485,6 @@ ORACLE_SQL = {
     "cap_posts": CAP_POSTS_SQL,
     "ingest_price_files": INGEST_PRICE_FILES_SQL,
     "upsert_price_files": UPSERT_PRICE_FILES_SQL,
+    "parse_scraped_lines": PARSE_SCRAPED_LINES_SQL,
+    "parse_post_dates": PARSE_POST_DATES_SQL,
 }
