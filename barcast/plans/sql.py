@@ -448,6 +448,28 @@ SELECT scraped_at, ticker, date_t AS date_text, TRY_CAST(date_t AS TIMESTAMPTZ)
        CAST(timezone('UTC', TRY_CAST(date_t AS TIMESTAMPTZ)) AS DATE) AS day
 FROM obj WHERE date_t IS NOT NULL"""
 
+RESOLVE_POST_SOURCE_SQL = """
+WITH usable AS (
+  SELECT file_name FROM csv_files
+  WHERE list_contains(list_transform(
+          string_split(regexp_replace(split_part(body, chr(10), 1), '\\r$', ''), ','),
+          lambda h: lower(trim(regexp_replace(h, '^' || chr(65279), '')))), 'date')
+),
+shared AS (SELECT file_name FROM usable WHERE file_name = 'data/shared_tweets_processed.csv')
+SELECT t.ticker,
+  CASE WHEN o.file_name IS NOT NULL THEN o.file_name ELSE s.file_name END AS file_name,
+  CASE WHEN o.file_name IS NOT NULL THEN 'ticker' WHEN s.file_name IS NOT NULL THEN 'shared' END AS source
+FROM tickers t
+LEFT JOIN usable o ON o.file_name = 'data/' || t.ticker || '_tweets_processed.csv'
+LEFT JOIN shared s ON true"""
+
+FETCH_HISTORY_JOB_SQL = "WITH " + CURRENT_BARS_CTE + """
+SELECT ticker, date, open, high, low, close, adj_close, volume FROM cur
+WHERE date >= DATE '2024-12-31' - INTERVAL 120 MONTH AND date < DATE '2024-12-31'"""
+
+BARS_CSV_ROUNDTRIP_SQL = "WITH " + CURRENT_BARS_CTE + """
+SELECT ticker, date, open, high, low, close, adj_close, volume FROM cur"""
+
 ORACLE_SQL = {
     "lag_features": LAG_FEATURES_SQL,
     "rolling_mean": ROLLING_MEAN_SQL,
@@ -487,4 +509,7 @@ ORACLE_SQL = {
     "upsert_price_files": UPSERT_PRICE_FILES_SQL,
     "parse_scraped_lines": PARSE_SCRAPED_LINES_SQL,
     "parse_post_dates": PARSE_POST_DATES_SQL,
+    "resolve_post_source": RESOLVE_POST_SOURCE_SQL,
+    "fetch_history_job": FETCH_HISTORY_JOB_SQL,
+    "bars_csv_roundtrip": BARS_CSV_ROUNDTRIP_SQL,
 }
