@@ -470,6 +470,83 @@ WHERE date >= DATE '2024-12-31' - INTERVAL 120 MONTH AND date < DATE '2024-12-31
 BARS_CSV_ROUNDTRIP_SQL = "WITH " + CURRENT_BARS_CTE + """
 SELECT ticker, date, open, high, low, close, adj_close, volume FROM cur"""
 
+# Tokens with their lexicon kinds and valences, one row per distinct post.
+SCORING_CTE = r"""
+lex AS (SELECT map(list(token), list(valence)) AS v, map(list(token), list(kind)) AS k FROM lexicon),
+p AS (SELECT DISTINCT ON (post_id) post_id, content FROM posts),
+t AS (
+  SELECT post_id, content,
+    list_filter(list_transform(regexp_split_to_array(coalesce(content, ''), '[\s\x{0B}\x{85}\pZ]+'),
+        lambda x: regexp_replace(x, '^[.,!?;:"''()]+|[.,!?;:"''()]+$', '', 'g')), lambda x: x <> '') AS toks
+  FROM p
+),
+e AS (
+  SELECT t.post_id, t.content, t.toks,
+    list_transform(t.toks, lambda x: coalesce(map_extract_value(lex.k, lower(x)), '')) AS kinds,
+    list_transform(t.toks, lambda x: map_extract_value(lex.v, lower(x))) AS vals
+  FROM t, lex
+)"""
+
+_NEGATED = ("((i > 1 AND kinds[i - 1] = 'negation') OR (i > 2 AND kinds[i - 2] = 'negation')"
+            " OR (i > 3 AND kinds[i - 3] = 'negation'))")
+
+COMPOUND_SENTIMENT_SQL = "WITH " + SCORING_CTE + rf""",
+c AS (
+  SELECT post_id, content, toks, kinds, vals,
+    coalesce(regexp_matches(coalesce(content, ''), '\p{{Ll}}'), false) AS has_lower,
+    coalesce(list_position(kinds, 'contrast'), 0) AS but_at
+  FROM e
+),
+v1 AS (
+  SELECT *, list_transform(toks, lambda x, i: CASE WHEN kinds[i] = 'word' THEN
+      vals[i] + CASE WHEN i > 1 AND kinds[i - 1] = 'booster' THEN vals[i - 1] * sign(vals[i]) ELSE 0.0 END END) AS a
+  FROM c
+),
+v2 AS (
+  SELECT *, list_transform(toks, lambda x, i: CASE WHEN kinds[i] = 'word' THEN
+      a[i] + CASE WHEN x = upper(x) AND x <> lower(x) AND has_lower THEN 0.733 * sign(a[i]) ELSE 0.0 END END) AS b
+  FROM v1
+),
+v3 AS (
+  SELECT *, list_transform(toks, lambda x, i: CASE WHEN kinds[i] = 'word' THEN
+      CASE WHEN {_NEGATED} THEN b[i] * -0.74 ELSE b[i] END END) AS n
+  FROM v2
+),
+v4 AS (
+  SELECT *, list_transform(toks, lambda x, i: CASE WHEN kinds[i] = 'word' THEN
+      CASE WHEN but_at = 0 THEN n[i] WHEN i < but_at THEN n[i] * 0.5 WHEN i > but_at THEN n[i] * 1.5 ELSE n[i] END END) AS w
+  FROM v3
+),
+s AS (
+  SELECT post_id, content,
+    list_reduce(list_prepend(0.0, list_transform(w, lambda x: coalesce(x, 0.0))), lambda acc, x: acc + x) AS s,
+    least(length(coalesce(content, '')) - length(replace(coalesce(content, ''), '!', '')), 4) AS bangs
+  FROM v4
+),
+s2 AS (SELECT post_id, CASE WHEN s <> 0 THEN s + bangs * 0.292 * sign(s) ELSE s END AS s2 FROM s)
+SELECT post_id, coalesce(s2 / sqrt(s2 * s2 + 15.0), 0.0) AS sentiment FROM s2"""
+
+POLARITY_SENTIMENT_SQL = "WITH " + SCORING_CTE + f""",
+v AS (
+  SELECT post_id, list_filter(list_transform(kinds, lambda x, i: CASE WHEN kinds[i] = 'word' THEN
+      CASE WHEN {_NEGATED}
+           THEN vals[i] * CASE WHEN i > 1 AND kinds[i - 1] = 'booster' THEN 1.0 + vals[i - 1] ELSE 1.0 END * -0.74
+           ELSE vals[i] * CASE WHEN i > 1 AND kinds[i - 1] = 'booster' THEN 1.0 + vals[i - 1] ELSE 1.0 END END END),
+    lambda x: x IS NOT NULL) AS words
+  FROM e
+),
+m AS (
+  SELECT post_id, CASE WHEN len(words) > 0
+    THEN list_reduce(list_prepend(0.0, words), lambda acc, x: acc + x) / len(words) / 4.0 ELSE 0.0 END AS mean
+  FROM v
+)
+SELECT post_id, coalesce(greatest(-1.0, least(1.0, mean)), 0.0) AS sentiment FROM m"""
+
+SCORE_POSTS_SQL = f"""
+WITH scored AS ({COMPOUND_SENTIMENT_SQL})
+SELECT p.post_id, p.ticker, p.ts, p.username, p.content, s.sentiment
+FROM posts p JOIN scored s USING (post_id)"""
+
 ORACLE_SQL = {
     "lag_features": LAG_FEATURES_SQL,
     "rolling_mean": ROLLING_MEAN_SQL,
@@ -512,4 +589,7 @@ ORACLE_SQL = {
     "resolve_post_source": RESOLVE_POST_SOURCE_SQL,
     "fetch_history_job": FETCH_HISTORY_JOB_SQL,
     "bars_csv_roundtrip": BARS_CSV_ROUNDTRIP_SQL,
+    "compound_sentiment": COMPOUND_SENTIMENT_SQL,
+    "polarity_sentiment": POLARITY_SENTIMENT_SQL,
+    "score_posts": SCORE_POSTS_SQL,
 }
