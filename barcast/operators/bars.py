@@ -4,11 +4,12 @@ The raw ``bars`` table holds every fetched version of a ``(ticker, date)`` bar.
 All series operators work on *current bars*: one row per ``(ticker, date)``, the
 version with the greatest ``fetched_at``, with NaN prices turned into NULL.
 
-Partitioning: current bars are hash-partitioned by ``ticker`` once. Choosing the
-version (a window over ``(ticker, date)``) and every later series window over
-``ticker`` reuse that partitioning, so a feature pipeline shuffles the bars once.
-A ticker holds at most one current bar per calendar day, so no partition can hold
-more than a few thousand rows per ticker, however many tickers there are.
+Partitioning: versions are first reduced per ``(ticker, date)`` by an aggregate
+that combines map-side, so repeated fetches of a hot ticker collapse before any
+shuffle and its days spread over many reducers. Only one row per ticker-day then
+moves to the ``ticker`` partitioning that series windows need; a ticker has at
+most one current bar per calendar day, so no window partition grows with the
+number of versions or tickers.
 """
 
 from __future__ import annotations
@@ -45,14 +46,9 @@ def latest_versions(bars: DataFrame) -> DataFrame:
     Values are kept as fetched (NaN included). Versions sharing ``(ticker, date,
     fetched_at)`` are identical copies, so the choice among them is immaterial.
     """
-    w = Window.partitionBy("ticker", "date").orderBy(F.col("fetched_at").desc())
-    return (
-        bars.select(*VERSION_COLS)
-        .repartition("ticker")
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
-    )
+    value = F.struct(*[F.col(c) for c in VERSION_COLS[2:]])
+    latest = bars.groupBy("ticker", "date").agg(F.max_by(value, "fetched_at").alias("_v"))
+    return latest.select("ticker", "date", *[F.col(f"_v.{c}").alias(c) for c in VERSION_COLS[2:]])
 
 
 def current_bars(bars: DataFrame) -> DataFrame:

@@ -45,32 +45,27 @@ def merge_sentiment(current: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def merge_sentiment_versions(bars: DataFrame, daily: DataFrame) -> DataFrame:
-    """Current bars with their day's mean sentiment, shuffling the bars once.
+    """Current bars with their day's mean sentiment, from raw bar versions.
 
-    Equivalent to ``merge_sentiment(current_bars(bars), daily)``, but the daily
-    rows are unioned into the raw bar versions before the single hash
-    partitioning by ticker: one window over (ticker, date) both picks the latest
-    version and carries the day's sentiment to it. Later series windows reuse the
-    same partitioning, so no join shuffle is needed however large ``daily`` is.
+    Equivalent to ``merge_sentiment(current_bars(bars), daily)``. The daily rows are
+    unioned into the raw versions and one aggregate per (ticker, date), combining
+    map-side, both picks the latest version and carries the day's sentiment: no
+    join, and repeated versions of a hot ticker collapse before the shuffle.
     """
     from barcast.functions.columns import nan_to_null
-    from barcast.operators.bars import PRICE_COLS, VERSION_COLS
-
-    v = bars.select(*VERSION_COLS, F.lit(None).cast("double").alias("_s"), F.lit(True).alias("_bar"))
-    d = daily.select(
-        "ticker", F.col("day").alias("date"), *[F.lit(None).cast("double").alias(c) for c in PRICE_COLS],
-        F.lit(None).cast("long").alias("volume"), F.lit(None).cast("timestamp").alias("fetched_at"),
-        F.col("sentiment").alias("_s"), F.lit(False).alias("_bar"),
+    from barcast.operators.bars import PRICE_COLS
+
+    bar = F.struct(*[F.col(c) for c in (*PRICE_COLS, "volume")])
+    v = bars.select("ticker", "date", bar.alias("_bar"), F.col("fetched_at").alias("_t"),
+                    F.lit(None).cast("double").alias("_s"))
+    d = daily.select("ticker", F.col("day").alias("date"), F.lit(None).cast(v.schema["_bar"].dataType).alias("_bar"),
+                     F.lit(None).cast("timestamp").alias("_t"), F.col("sentiment").alias("_s"))
+    per_day = v.unionByName(d).groupBy("ticker", "date").agg(
+        F.max_by("_bar", "_t").alias("_bar"), F.max("_s").alias("_s")
     )
-    key = Window.partitionBy("ticker", "date")
-    latest = key.orderBy(F.col("_bar").desc(), F.col("fetched_at").desc())
-    u = v.unionByName(d).repartition("ticker")
-    picked = u.select(
-        "*", F.row_number().over(latest).alias("_rn"), F.max("_s").over(key).alias("_day_s")
-    ).where(F.col("_bar") & (F.col("_rn") == 1))
-    return picked.select(
-        "ticker", "date", *[nan_to_null(c).alias(c) for c in PRICE_COLS], "volume",
-        F.coalesce(F.col("_day_s"), F.lit(0.0)).alias("sentiment"),
+    return per_day.where(F.col("_bar").isNotNull()).select(
+        "ticker", "date", *[nan_to_null(F.col(f"_bar.{c}")).alias(c) for c in PRICE_COLS], F.col("_bar.volume").alias("volume"),
+        F.coalesce(F.col("_s"), F.lit(0.0)).alias("sentiment"),
     )
 
 
