@@ -9,7 +9,7 @@ re-running an upsert, or resuming after a stop, never loses or doubles a version
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.operators.bars import PRICE_COLS
@@ -45,13 +45,16 @@ def write_snapshot(df: DataFrame, table_dir: str) -> str:
 
 
 def _winner(versions: DataFrame, order_cols) -> DataFrame:
-    w = Window.partitionBy("ticker", "date").orderBy(*[F.col(c).desc() for c in order_cols])
-    return (
-        versions.repartition("ticker")
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
+    """Per (ticker, date), the version with the greatest ``order_cols`` (NULLs lowest).
+
+    An aggregate rather than a window: versions combine map-side before the
+    shuffle, so a ticker with many versions never lands whole in one task.
+    """
+    value_cols = [c for c in versions.columns if c not in ("ticker", "date")]
+    best = versions.groupBy("ticker", "date").agg(
+        F.max_by(F.struct(*value_cols), F.struct(*order_cols)).alias("_v")
     )
+    return best.select("ticker", "date", *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
 def merge_price_versions(bars: DataFrame, file_rows: DataFrame | None = None,
