@@ -26,7 +26,7 @@ def ramp_rows(ticker="RAMP", n=15, base=100.0):
 
 @pytest.fixture(scope="module")
 def ramp(spark):
-    # Two interleaved tickers at very different price levels, shuffled.
+    # Made-up bars: two interleaved tickers at very different price levels, shuffled.
     rows = ramp_rows() + ramp_rows("BIGX", 15, 5000.0)
     rows = rows[::2] + rows[1::2]
     return B.current_bars(spark.createDataFrame(rows, VERSION_SCHEMA))
@@ -34,7 +34,7 @@ def ramp(spark):
 
 @pytest.fixture(scope="module")
 def ramp_posts(spark):
-    # One post on each of the first five days, as in the ramp example.
+    # Made-up posts: one on each of the first five days of the ramp.
     scores = [0.8, -0.3, 0.5, -0.9, 0.2]
     rows = [(i + 1, "RAMP", dt.datetime(2024, 1, 1 + i, 12, 0), "u", "text", s) for i, s in enumerate(scores)]
     return spark.createDataFrame(rows, "post_id long, ticker string, ts timestamp, username string, content string, sentiment double")
@@ -106,7 +106,7 @@ def test_forecast_calendar(ramp):
 
 
 def test_daily_sentiment_rules(spark):
-    # Repeated post, NaN score, null content, null timestamp, midnight and offset times.
+    # Made-up posts: a repeated post, NaN score, null content, null timestamp, midnight and late times.
     rows = [
         (1, "A", dt.datetime(2024, 3, 1, 0, 0), "u", "x", 1.0),
         (1, "A", dt.datetime(2024, 3, 1, 0, 0), "u", "x", 1.0),
@@ -143,7 +143,7 @@ def brute_recursion(closes, feats0, weights, days):
 
 
 def test_recursive_forecast_with_gap(spark):
-    # A series with a missing close near the end: early steps reuse a stale row.
+    # Made-up series with a missing close near the end: early steps reuse a stale row.
     closes = [100.0 + i for i in range(40)]
     closes[-3] = None
     rows = [("GAP", START + dt.timedelta(days=i), c, c, c, c, c, 10, dt.datetime(2024, 3, 1)) for i, c in enumerate(closes)]
