@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.llm.common import table
+from barcast.llm.minhash_links import near_duplicates
 from barcast.llm.quality_rules import fit_quality_rules
 
 QUALITY_THRESHOLD = 0.3
@@ -29,3 +30,12 @@ def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def link_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of near-copies among all documents, on two-word shingles; one of each is kept."""
+    groups = near_duplicates(table(spark, base_dir, "documents"), words=2, percent=80)
+    return groups.select(
+        F.col("id").alias("doc_id"), "n_shingles", "component_id",
+        F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"),
+    )
