@@ -35,7 +35,7 @@ def numbered(df: DataFrame, group: str, key: Column, name: str) -> DataFrame:
     hash of ``key``, numbered there, and shifted by the sizes of the buckets before
     (one small row per group and bucket).
     """
-    buckets = 8 * task_count(df)
+    buckets = task_count(df)
     dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
     before = W.partitionBy(group).orderBy("_bucket").rowsBetween(W.unboundedPreceding, -1)
     shifts = (

@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.llm.chunk_dedup import repeated_passages
 from barcast.llm.common import table
 from barcast.llm.minhash_links import near_duplicates
+from barcast.llm.packing import packed
+from barcast.llm.pseudonyms import pseudonymised
 from barcast.llm.quality_rules import fit_quality_rules
 
 QUALITY_THRESHOLD = 0.3
+KEY_SETTING = "spark.barcast.pseudonym.key"
+
+
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret of the pseudonyms, from the session's settings; unset, a public one for trials."""
+    return spark.conf.get(KEY_SETTING, "public-trial-key")
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -39,3 +54,19 @@ def link_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_shingles", "component_id",
         F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"),
     )
+
+
+def find_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages that a document repeats from one of smaller id, one row each."""
+    found = repeated_passages(table(spark, base_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "start", "length", F.col("first_id").alias("first_doc_id"))
+
+
+def mask_private_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents, with personal data and secrets replaced by pseudonyms."""
+    return pseudonymised(table(spark, base_dir, "documents"), pseudonym_key(spark))
+
+
+def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's token pieces and their places in sequences of 1024 tokens."""
+    return packed(table(spark, base_dir, "documents"), tokenizer_file()).withColumnRenamed("id", "doc_id")

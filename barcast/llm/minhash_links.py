@@ -149,9 +149,9 @@ def near_duplicates(
         texts.mapInArrow(_signer(words, coordinates, bands, rows), "id long, size long, digest binary, keys array<long>"),
         "signatures",
     )
-    classes = stored(
-        signed.where("size > 0 AND id IS NOT NULL").groupBy("digest").agg(F.min("id").alias("node"), F.first("keys").alias("keys")),
-        "classes",
+    classes = (
+        signed.where("size > 0 AND id IS NOT NULL")
+        .groupBy("digest").agg(F.min("id").alias("node"), F.first("keys").alias("keys"))
     )
     entries = classes.select("node", F.explode("keys").alias("key"))
     shared = (
@@ -164,7 +164,7 @@ def near_duplicates(
     )
     # Classes are represented by their smallest id, so one text per id suffices.
     involved = stars.select(F.col("node").alias("id")).distinct()
-    wanted = stored(texts.where("id IS NOT NULL").join(involved, "id").dropDuplicates(["id"]), "candidate-texts")
+    wanted = stored(texts.where("id IS NOT NULL").join(involved.hint("merge"), "id").dropDuplicates(["id"]), "candidate-texts")
 
     a, b = (wanted.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
     links = stored(
@@ -179,3 +179,14 @@ def near_duplicates(
         .select("id", F.col("size").alias("n_shingles"),
                 F.when(F.col("id").isNotNull(), F.coalesce("component", "node", "id")).alias("component_id"))
     )
+
+
+def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` without near-copies: of each group the document of smallest id stays.
+
+    Repeated rows of that document go too. Rows with a NULL id all stay.
+    """
+    groups = near_duplicates(docs, id_col, text_col, words, percent)
+    kept = groups.where("id = component_id").select(F.col("id").alias("_kept")).distinct()
+    single = docs.join(kept.hint("merge"), F.col(id_col) == F.col("_kept"), "left_semi").dropDuplicates([id_col, text_col])
+    return single.unionByName(docs.where(F.col(id_col).isNull()))
