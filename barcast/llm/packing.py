@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections import Counter
 from itertools import accumulate
 
@@ -21,45 +22,59 @@ from pyspark.sql import functions as F
 from barcast.llm.common import numbered, stored
 from barcast.session import ship_package
 
-_OPEN_SPACE = re.compile(r"\s (?:\s|$)|<\|")
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_OPEN_SPACE = re.compile(r"\s (?:\s|$)")
 _encoders: dict[str, "WordEncoder"] = {}
 
 
+def _token_bytes() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for: printable
+    Latin-1 characters for themselves, those from U+0100 on for the other bytes in order."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(others)}
+
+
 class WordEncoder:
-    """Token ids of texts by a byte-level BPE tokenizer, with a bounded cache of words.
+    """Token ids of texts by a byte-level BPE tokenizer file, with a bounded cache of words.
 
+    The file's ids must be in the order of its merges, as they are where it was trained.
     Such a tokenizer never joins what stands before a single space to what follows it,
-    so words can be encoded apart. Texts with runs of white space or special tokens
-    are encoded whole.
+    so words can be encoded apart. Texts with runs of white space are encoded whole.
     """
 
     def __init__(self, path: str, most_words: int = 400_000):
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.whole = Tokenizer.from_file(path)
+        self.special = {t.content for t in self.whole.get_added_tokens_decoder().values()}
+        of = _token_bytes()
+        ranks = {bytes(of[c] for c in t): i for t, i in self.whole.get_vocab().items() if t not in self.special}
+        self.ids = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.most_words = most_words
         self.words: dict[str, bytes] = {}
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
+        """The ids as unsigned 32-bit integers."""
+        if any(t in text for t in self.special):
+            return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
         first, *rest = text.split(" ")
-        if not rest or _OPEN_SPACE.search(text):
-            return self._encoded([text])[0]
+        if _OPEN_SPACE.search(text):
+            return array("I", self.ids(text)).tobytes()
         if len(self.words) > self.most_words:
             self.words.clear()
-        if missing := list(set(rest) - self.words.keys()):
-            self.words.update(zip(missing, self._encoded([f" {w}" for w in missing])))
-        return b"".join([*self._encoded([first]), *map(self.words.__getitem__, rest)])
+        for word in rest:
+            if word not in self.words:
+                self.words[word] = array("I", self.ids(" " + word)).tobytes()
+        return b"".join([array("I", self.ids(first)).tobytes(), *map(self.words.__getitem__, rest)])
 
 
 def _pieces(path: str, end_id: int, size: int):
     def cut(batches):
         if path not in _encoders:
             _encoders[path] = WordEncoder(path)
-        end = np.array([end_id], "<u4").tobytes()
+        end = array("I", [end_id]).tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
