@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from barcast.llm.chunk_dedup import repeated_passages
 from barcast.llm.common import table
+from barcast.llm.kd_shards import kd_shards
+from barcast.llm.merkle import fingerprint_edits
 from barcast.llm.minhash_links import near_duplicates
 from barcast.llm.packing import packed
 from barcast.llm.pseudonyms import pseudonymised
 from barcast.llm.quality_rules import fit_quality_rules
+from barcast.llm.url_rules import judged_urls
 
 QUALITY_THRESHOLD = 0.3
+URL_RULES = {
+    "com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block",
+}
 KEY_SETTING = "spark.barcast.pseudonym.key"
 
 
@@ -70,3 +76,21 @@ def mask_private_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's token pieces and their places in sequences of 1024 tokens."""
     return packed(table(spark, base_dir, "documents"), tokenizer_file()).withColumnRenamed("id", "doc_id")
+
+
+def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of all documents and of their edited texts, with the likeness of both."""
+    return fingerprint_edits(table(spark, base_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents in eight shards of near-equal bytes."""
+    return kd_shards(table(spark, base_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def judge_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return judged_urls(table(spark, base_dir, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
