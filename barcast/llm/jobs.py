@@ -13,9 +13,11 @@ from barcast.llm.kd_shards import kd_shards
 from barcast.llm.merkle import fingerprint_edits
 from barcast.llm.minhash_links import near_duplicates
 from barcast.llm.packing import packed
+from barcast.llm.piece_lattice import encoded
 from barcast.llm.pseudonyms import pseudonymised
 from barcast.llm.quality_rules import fit_quality_rules
 from barcast.llm.url_rules import judged_urls
+from barcast.llm.vector_links import vector_links
 
 QUALITY_THRESHOLD = 0.3
 URL_RULES = {
@@ -94,3 +96,16 @@ def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def judge_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return judged_urls(table(spark, base_dir, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def link_near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.95 or more, over all embeddings."""
+    return vector_links(table(spark, base_dir, "embeddings")).select(
+        F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
+    )
+
+
+def encode_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SentencePiece ids of every document."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encoded(table(spark, base_dir, "documents"), model).withColumnRenamed("id", "doc_id")
