@@ -72,7 +72,7 @@ def recent_posts(posts: DataFrame, as_of: str = "2024-12-31", days: int = 30) ->
 
 def whole_word_pattern(term: str) -> str:
     """Case-insensitive regex matching ``term`` not touching a letter, digit or underscore."""
-    return rf"(?i)(?<!{_WORD})\Q{term}\E(?!{_WORD})"
+    return rf"(?iu)(?<!{_WORD})\Q{term}\E(?!{_WORD})"
 
 
 def search_posts(posts: DataFrame, term: str, since: str | None = None, until: str | None = None) -> DataFrame:
@@ -99,8 +99,14 @@ def term_matches(posts: DataFrame, terms: DataFrame) -> DataFrame:
         .select("post_id", "ts", F.explode(F.array_distinct(F.transform(
             F.regexp_extract_all("content", F.lit(f"{_WORD}+"), 0), lambda w: F.lower(w)))).alias("word"))
     )
-    t = terms.select(F.col("term"), F.lower("term").alias("word")).dropDuplicates(["term"])
-    return words.join(t, "word").select("term", "post_id", "ts")
+    run = F.lower(F.regexp_extract("term", f"{_WORD}+", 0))
+    t = terms.select("term", run.alias("word"), (run == F.lower("term")).alias("plain")).dropDuplicates(["term"])
+    found = words.join(t, "word")
+    # A term with punctuation is found by its first run and then matched whole.
+    whole = F.expr(f"content RLIKE concat('(?iu)(?<!{_WORD})\\\\Q', term, '\\\\E(?!{_WORD})')")
+    texts = dated_posts(posts).select("post_id", "content")
+    punctuated = found.where("NOT plain").join(texts, "post_id").where(whole)
+    return found.where("plain").select("term", "post_id", "ts").union(punctuated.select("term", "post_id", "ts"))
 
 
 def cap_posts(posts: DataFrame, terms: DataFrame, max_results: int = 100) -> DataFrame:

@@ -24,18 +24,18 @@ def infer_csv_types(spark, base_dir):
 def ingest_price_files(spark, base_dir, out_dir: str | None = None):
     """Typed bars from uploaded price files; valid rows and the quarantine are written."""
     valid, quarantine = UP.ingest_price_files(read_table(spark, base_dir, "csv_files"))
-    if out_dir is not None:
-        valid.write.mode("overwrite").parquet(f"{out_dir}/prices")
-        quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    out = out_dir or scratch_path(spark, "ingested-prices")
+    valid.write.mode("overwrite").parquet(f"{out}/prices")
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     return valid.select(*UP.PRICE_ROW_COLS)
 
 
 def ingest_post_files(spark, base_dir, out_dir: str | None = None):
     """Typed posts from uploaded post files; valid rows and the quarantine are written."""
     valid, quarantine = UP.ingest_post_files(read_table(spark, base_dir, "csv_files"))
-    if out_dir is not None:
-        valid.write.mode("overwrite").parquet(f"{out_dir}/posts")
-        quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    out = out_dir or scratch_path(spark, "ingested-posts")
+    valid.write.mode("overwrite").parquet(f"{out}/posts")
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     return valid
 
 
@@ -109,17 +109,17 @@ def upsert_price_files(spark, base_dir, table_dir: str | None = None):
     bars = read_table(spark, base_dir, "bars")
     valid, quarantine = UP.ingest_price_files(read_table(spark, base_dir, "csv_files"))
     merged = PS.merge_price_versions(bars, valid.where(F.col("ticker").isNotNull()))
-    if table_dir is not None:
-        PS.write_snapshot(merged, table_dir)
-        quarantine.write.mode("overwrite").parquet(f"{table_dir}/_quarantine")
+    table_dir = table_dir or scratch_path(spark, "price-table")
+    PS.write_snapshot(merged, table_dir)
+    quarantine.write.mode("overwrite").parquet(f"{table_dir}/_quarantine")
     return merged
 
 
 def parse_scraped_lines(spark, base_dir, out_dir: str | None = None):
     lines = read_table(spark, base_dir, "post_lines")
-    if out_dir is not None:
-        SC.skipped_line_counts(lines).write.mode("overwrite").parquet(f"{out_dir}/skipped")
-        SC.parse_scraped_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/posts")
+    out = out_dir or scratch_path(spark, "scraped-posts")
+    SC.skipped_line_counts(lines).write.mode("overwrite").parquet(f"{out}/skipped")
+    SC.parse_scraped_lines(lines).write.mode("overwrite").parquet(f"{out}/posts")
     return SC.parse_scraped_lines(lines)
 
 

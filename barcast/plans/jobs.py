@@ -118,11 +118,17 @@ def macd(spark, base_dir):
     return FT.macd(current(spark, base_dir))
 
 
-def merge_bar_versions(spark, base_dir):
-    return B.merge_bar_versions(read_table(spark, base_dir, "bars"))
+def merge_bar_versions(spark, base_dir, out_dir: str | None = None):
+    """The current version of every bar, written as a table and read back."""
+    out = out_dir or scratch_path(spark, "merged-bars")
+    merged = B.merge_bar_versions(read_table(spark, base_dir, "bars"))
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.schema(merged.schema).parquet(out)
 
 
-def validate_bars(spark, base_dir):
+def validate_bars(spark, base_dir, out_dir: str | None = None):
+    """Broken price rules, one row each; flagged and clean bars are written apart."""
+    write_validated_bars(spark, base_dir, out_dir)
     return B.validate_bars(current(spark, base_dir))
 
 

@@ -17,7 +17,8 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int |
     r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    # As a pattern the path may name one file or a folder of part files.
+    return r.parquet(f"{base_dir}/{name}.parque[t]")
 
 
 def stream_bar_upsert(spark, base_dir, out_dir: str | None = None):

@@ -31,6 +31,7 @@ def local_session(app_name: str = "barcast", cores: int = 8, shuffle_partitions:
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.files.maxPartitionBytes", "8m")  # text scoring is heavy per byte read
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
@@ -94,16 +95,3 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
-
-
-def spread_for_cpu(df):
-    """Round-robin ``df`` over all cores when its scan yields fewer splits than cores.
-
-    Row-wise work that is heavy per row (text scoring) would otherwise run in as
-    many tasks as the input has splits; large inputs already have enough splits
-    and are left untouched, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

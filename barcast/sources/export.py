@@ -46,6 +46,9 @@ def write_per_key_csv(df: DataFrame, out_dir: str, name_pattern: str, columns, k
         .write.mode("errorifexists")
         .partitionBy(key)
         .option("header", True)
+        .option("maxRecordsPerFile", 0)  # one file per key, whatever the session says
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
@@ -66,6 +69,8 @@ def write_per_key_csv(df: DataFrame, out_dir: str, name_pattern: str, columns, k
         parts = [s.getPath() for s in fs.listStatus(sub) if s.getPath().getName().startswith("part-")]
         if not parts:
             continue
+        if len(parts) > 1:
+            raise RuntimeError(f"{value!r} was written as {len(parts)} files; one was expected")
         target = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{name_pattern.format(value)}")
         fs.mkdirs(target.getParent())
         fc.rename(parts[0], target, overwrite)  # atomic replace of an earlier export
