@@ -24,13 +24,13 @@ _GEAR = np.random.default_rng(11).integers(0, 2**16, 256, dtype=np.uint16)
 _BLANK = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 
-def chunk_starts(data: bytes, smallest: int = 24, largest: int = 1024) -> list[int]:
+def chunk_starts(data: bytes, smallest: int = 16, largest: int = 1024) -> list[int]:
     """Start offsets of the chunks of UTF-8 ``data``; none for an empty text."""
     raw = np.frombuffer(data, np.uint8)
     h = _GEAR[raw]
     for width in (1, 2, 4, 8):  # hashes of the last 2, 4, 8 and 16 bytes
         h[width:] += h[:-width] << np.uint16(width)
-    ends = np.flatnonzero((h >> np.uint16(13) == 0) & _BLANK[raw]) + 1
+    ends = np.flatnonzero((h >> np.uint16(14) == 0) & _BLANK[raw]) + 1
     starts, last = [0] if data else [], 0
     for end in [*ends.tolist(), len(data)]:
         while end - last > largest:
