@@ -1,6 +1,7 @@
 """SentencePiece ids of texts by a relational lattice, and texts from ids.
 
-Words (with the blank before them) are encoded once each, however often they occur:
+Texts are cut into words wherever no piece of the model reaches across, and words (with
+the blanks before them) are encoded once each, however often they occur:
 all their substrings are joined to the piece table, the matches of a word form its
 lattice, and a fold over the matches in order of score joins neighbouring pieces. For
 the merge-ordered (BPE) models this serves, that fold gives the ids of the model's own
@@ -16,11 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.common import stored, task_count
+from barcast.llm.common import task_count
 from barcast.session import ship_package
 
 BLANK = "▁"
-_WORD_START = f"(?<=[^{BLANK}])(?={BLANK})"
 
 
 def piece_table(model_file: str) -> list[tuple[str, int, int]]:
@@ -32,6 +32,22 @@ def piece_table(model_file: str) -> list[tuple[str, int, int]]:
     return [(model.id_to_piece(i), i, int(-model.get_score(i))) for i in ids]
 
 
+def word_pattern(pieces: list[str]) -> str:
+    """A pattern, for Python and Java alike, of stretches of text that no piece reaches across.
+
+    Characters that stand next to each other in some piece are of one kind, as are those
+    they are linked to through others. A word is a run of one kind with the blanks before it.
+    """
+    kind: dict[str, frozenset[str]] = {}
+    for piece in pieces:
+        inner = piece.lstrip(BLANK)
+        if len(inner) > 1 and not set(inner) <= kind.get(inner[0], frozenset()):
+            merged = frozenset(inner).union(*(kind.get(c, ()) for c in inner))
+            kind.update(dict.fromkeys(merged, merged))
+    runs = sorted(f"[{''.join(map(re.escape, sorted(k)))}]+" for k in set(kind.values()))
+    return f"{BLANK}*(?:{'|'.join([*runs, f'[^{BLANK}]'])})|{BLANK}+"
+
+
 def _joined(bounds: Column, edge: Column) -> Column:
     """``bounds`` without the one between the two pieces that ``edge`` joins, if it joins two."""
     inside = F.filter(bounds, lambda b: (b > edge["start"]) & (b < edge["stop"]))
@@ -40,14 +56,14 @@ def _joined(bounds: Column, edge: Column) -> Column:
 
 
 def encoded_words(words: DataFrame, pieces: DataFrame, longest: int, first_byte: int) -> DataFrame:
-    """``(word, ids)`` for distinct ``words(word)``; characters without a piece become their UTF-8 bytes."""
+    """``(word, parts, ids)`` for distinct ``words(word, parts)``; characters without a piece become their UTF-8 bytes."""
     spans = (
         words.withColumn("start", F.explode(F.expr("sequence(0, length(word) - 1)")))
         .withColumn("stop", F.explode(F.expr(f"sequence(start + 1, least(length(word), start + {longest}))")))
     )
     edges = spans.join(F.broadcast(pieces), F.expr("substring(word, start + 1, stop - start)") == F.col("piece"), "left")
     lattice = edges.where("id IS NOT NULL OR stop = start + 1").groupBy("word").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "start", "stop", "id"))).alias("edges")
+        F.first("parts").alias("parts"), F.sort_array(F.collect_list(F.struct("rank", "start", "stop", "id"))).alias("edges")
     )
     merges = F.filter("edges", lambda e: e["stop"] > e["start"] + 1)
     folded = lattice.withColumn("bounds", F.aggregate(merges, F.expr("sequence(0, length(word))"), _joined))
@@ -61,16 +77,19 @@ def encoded_words(words: DataFrame, pieces: DataFrame, longest: int, first_byte:
         return F.when(match.isNotNull(), F.array(match)).otherwise(in_bytes)
 
     starts = F.slice("bounds", F.lit(1), F.size("bounds") - 1)
-    return folded.select("word", F.flatten(F.transform(starts, token)).alias("ids"))
+    return folded.select("word", "parts", F.flatten(F.transform(starts, token)).alias("ids"))
+
 
+def _speller(pattern: str):
+    def spell(key, texts: pa.Table, words: pa.Table) -> pa.Table:
+        known = dict(zip(words.column("word").to_pylist(), (np.array(i.as_py(), np.int32) for i in words.column("ids"))))
+        ids = []
+        for text in texts.column("text"):
+            found = re.findall(pattern, BLANK + text.as_py().replace(" ", BLANK)) if text.as_py() else []
+            ids.append(np.concatenate([known[w] for w in found]) if found else np.empty(0, np.int32))
+        return pa.table({"id": texts.column("id"), "ids": pa.array(ids, pa.list_(pa.int32()))})
 
-def _spelled(key, texts, words):
-    known = dict(zip(words.column("word").to_pylist(), (np.array(i.as_py(), np.int32) for i in words.column("ids"))))
-    ids = []
-    for text in texts.column("text"):
-        parts = re.split(_WORD_START, BLANK + text.as_py().replace(" ", BLANK)) if text.as_py() else []
-        ids.append(np.concatenate([known[w] for w in parts]) if parts else np.empty(0, np.int32))
-    return pa.table({"id": texts.column("id"), "ids": pa.array(ids, pa.list_(pa.int32()))})
+    return spell
 
 
 def encoded(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", first_byte: int = 3) -> DataFrame:
@@ -85,11 +104,15 @@ def encoded(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col:
     pieces = spark.createDataFrame(table, "piece string, id int, rank long")
     text = F.col(text_col).cast("string")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.pmod(F.xxhash64(id_col, text_col), F.lit(task_count(docs))).alias("part"))
-    words = F.split(F.concat(F.lit(BLANK), F.translate("text", " ", BLANK)), _WORD_START)
-    used = stored(rows.where("text <> ''").select("part", F.explode(words).alias("word")).distinct(), "part-words")
-    spelled = encoded_words(used.select("word").distinct(), pieces, max(len(p) for p, _, _ in table), first_byte)
-    given = used.join(spelled, "word")
-    return rows.groupBy("part").cogroup(given.groupBy("part")).applyInArrow(_spelled, "id long, ids array<int>")
+    pattern = word_pattern([p for p, _, _ in table])
+    words = F.regexp_extract_all(F.concat(F.lit(BLANK), F.translate("text", " ", BLANK)), F.lit(pattern), F.lit(0))
+    used = (
+        rows.where("text <> ''").select("part", F.explode(F.array_distinct(words)).alias("word"))
+        .groupBy("word").agg(F.collect_set("part").alias("parts"))
+    )
+    spelled = encoded_words(used, pieces, max(len(p) for p, _, _ in table), first_byte)
+    given = spelled.select(F.explode("parts").alias("part"), "word", "ids")
+    return rows.groupBy("part").cogroup(given.groupBy("part")).applyInArrow(_speller(pattern), "id long, ids array<int>")
 
 
 def decoded(encodings: DataFrame, model_file: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
