@@ -1,8 +1,7 @@
 """LSTM inputs: per-bar sequence features, per-ticker scaling, sliding windows,
 time-ordered splits and the forecast state.
 
-Everything stays partitioned by ticker; the scaler statistics are one row per
-ticker and join back on the same key.
+Everything stays partitioned by ticker.
 """
 
 from __future__ import annotations
@@ -72,14 +71,20 @@ def _row_array(cols=SEQ_FEATURES) -> Column:
     return F.array(*[F.col(c) for c in cols])
 
 
-def sequences(scaled: DataFrame, raw: DataFrame, seq_len: int = SEQ_LEN) -> DataFrame:
-    """Samples: the ``seq_len`` scaled rows before t, labelled with the raw close at t."""
-    w = series_window()
-    frame = w.rowsBetween(-seq_len, -1)
-    j = scaled.select("ticker", "date", _row_array().alias("_r")).join(
-        raw.select("ticker", "date", F.col("close").alias("label")), ["ticker", "date"]
-    )
-    s = j.select("ticker", "date", F.collect_list("_r").over(frame).alias("seq"), "label")
+def sequences(features: DataFrame, seq_len: int = SEQ_LEN, cols=SEQ_FEATURES) -> DataFrame:
+    """Samples: the ``seq_len`` standardised rows before t, labelled with the raw close at t.
+
+    Statistics are windows over the ticker, so features are built and shuffled once.
+    """
+    whole = Window.partitionBy("ticker")
+
+    def scaled(c: str) -> Column:
+        sd = F.stddev_pop(c).over(whole)
+        return (F.col(c) - F.avg(c).over(whole)) / F.when(sd == 0, F.lit(1.0)).otherwise(sd)
+
+    rows = features.select("ticker", "date", F.col("close").alias("label"), F.array(*[scaled(c) for c in cols]).alias("_r"))
+    before = series_window().rowsBetween(-seq_len, -1)
+    s = rows.select("ticker", "date", F.collect_list("_r").over(before).alias("seq"), "label")
     return s.where(F.size("seq") == seq_len)
 
 

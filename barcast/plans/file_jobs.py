@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.operators import reports as R
 from barcast.operators import sentiment as SN
 from barcast.plans import jobs as J
 from barcast.session import scratch_path
@@ -81,6 +82,12 @@ def saved_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     return EX.read_forecast_csvs(spark, f"{folder.rstrip('/')}/predictions_*.csv")
 
 
+def forecast_responses(spark, base_dir, out_dir: str | None = None):
+    """The JSON array of forecasts for every ticker, read from the files that the linear forecast saved."""
+    saved = forecast_csv_roundtrip(J.recursive_linear_forecast(spark, base_dir), out_dir)
+    return R.forecast_responses(read_table(spark, base_dir, "tickers"), saved)
+
+
 def fetch_history_job(spark, base_dir, as_of: str = "2024-12-31", tickers: list[str] | None = None,
                       out_dir: str | None = None):
     """Last ten years of current bars before ``as_of``, exported as one CSV per ticker."""

@@ -47,8 +47,7 @@ def scaled_samples(spark: SparkSession, base_dir: str, seq_len: int = SQ.SEQ_LEN
     """(samples with split, wide scaler stats) for LSTM training."""
     feats = seq_features(spark, base_dir)
     stats = SQ.scaler_stats(feats)
-    samples = SQ.sequences(SQ.apply_scaler(feats, stats), feats, seq_len)
-    return SQ.chronological_split(samples), stats
+    return SQ.chronological_split(SQ.sequences(feats, seq_len)), stats
 
 
 # --- bars and series -----------------------------------------------------------
@@ -227,8 +226,7 @@ def apply_scaler(spark, base_dir):
 
 
 def sequences(spark, base_dir, seq_len: int = SQ.SEQ_LEN):
-    feats = seq_features(spark, base_dir)
-    return SQ.sequences(SQ.apply_scaler(feats, SQ.scaler_stats(feats)), feats, seq_len)
+    return SQ.sequences(seq_features(spark, base_dir), seq_len)
 
 
 def chronological_split(spark, base_dir):

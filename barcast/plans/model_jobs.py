@@ -215,12 +215,15 @@ def ticker_forecast_run(spark, base_dir, as_of: str = "2024-12-31", days: int =
                         min_bars: int = 22):
     """History, scraped posts, scoring, per-ticker LSTM training and a forecast written out.
 
-    Tickers with fewer than ``min_bars`` history bars are skipped and listed in
+    Tickers with fewer than ``min_bars`` history bars, or none, are skipped and listed in
     ``{out}/skipped``. Any failing stage raises and fails the run.
     """
     out = out_dir or scratch_path(spark, "ticker-run")
     history = J.fetch_history(spark, base_dir, as_of)
-    counts = history.groupBy("ticker").agg(F.count(F.lit(1)).alias("bars"))
+    listed = read_table(spark, base_dir, "bars").select("ticker").distinct()
+    counts = listed.join(history.groupBy("ticker").count(), "ticker", "left").select(
+        "ticker", F.coalesce("count", F.lit(0)).alias("bars")
+    )
     counts.where(F.col("bars") < min_bars).write.mode("overwrite").parquet(f"{out}/skipped")
     keep = counts.where(F.col("bars") >= min_bars).select("ticker")
     history = history.join(keep, "ticker", "left_semi")
@@ -230,7 +233,7 @@ def ticker_forecast_run(spark, base_dir, as_of: str = "2024-12-31", days: int =
     merged = FT.merge_sentiment(history.drop("fetched_at"), daily)
     feats = SQ.sequence_features(merged)
     stats = SQ.scaler_stats(feats)
-    samples = SQ.chronological_split(SQ.sequences(SQ.apply_scaler(feats, stats), feats, settings.seq_len))
+    samples = SQ.chronological_split(SQ.sequences(feats, settings.seq_len))
     models = LS.train_lstm(samples, stats, settings)
     LS.save_models(models, f"{out}/models")
     models = LS.load_models(spark, f"{out}/models")

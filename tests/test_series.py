@@ -84,12 +84,13 @@ def test_scaler_and_sequences(ramp):
     assert stats[("RAMP", "close")]["mean"] == pytest.approx(107)
     assert stats[("RAMP", "close")]["scale"] == pytest.approx(4.320494, abs=1e-6)
     assert stats[("RAMP", "sentiment")]["scale"] == 1.0
-    wide = SQ.scaler_stats(feats)
-    samples = SQ.sequences(SQ.apply_scaler(feats, wide), feats, 10).where("ticker = 'RAMP'")
+    samples = SQ.sequences(feats, 10).where("ticker = 'RAMP'")
     split = SQ.chronological_split(samples).orderBy("date").collect()
     assert [r["label"] for r in split] == [110, 111, 112, 113, 114]
     assert [r["split"] for r in split] == ["train"] * 4 + ["validation"]
-    assert SQ.sequences(SQ.apply_scaler(feats, wide), feats, 20).count() == 0
+    scaled = {r["date"]: r["close"] for r in SQ.apply_scaler(feats, SQ.scaler_stats(feats)).where("ticker = 'RAMP'").collect()}
+    assert [x[0] for x in split[0]["seq"]] == pytest.approx([scaled[START + dt.timedelta(days=i)] for i in range(10)])
+    assert SQ.sequences(feats, 20).count() == 0
 
 
 def test_expanding_folds_sizes(ramp):

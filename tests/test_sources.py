@@ -5,11 +5,14 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import json
 import os
 
 import pytest
 
 from barcast.operators import bars as B
+from barcast.operators import reports as R
+from barcast.plans import file_jobs
 from barcast.sources import export as EX
 from barcast.sources import scraped as SC
 from barcast.sources import uploads as UP
@@ -131,3 +134,19 @@ def test_bars_csv_roundtrip(spark, data_root, tmp_path):
     names = sorted(n for n in os.listdir(tmp_path / "data") if not n.startswith("."))
     assert len(names) == cur.select("ticker").distinct().count()
     assert all(n.endswith("_history.csv") for n in names)
+
+
+def test_responses_prefer_own_forecast_files(spark, tmp_path):
+    # Made-up forecasts; "lstm" stands for the file that tickers without their own share.
+    days = [dt.date(2025, 1, d) for d in (1, 2)]
+    rows = [(t, i + 1, d, p + i) for t, p in (("OWN", 10.0), ("lstm", 20.0)) for i, d in enumerate(days)]
+    made = spark.createDataFrame(rows, "ticker string, step int, date date, predicted_close double")
+    saved = file_jobs.forecast_csv_roundtrip(made, str(tmp_path / "forecasts"))
+    tickers = spark.createDataFrame([("OWN",), ("OTHER",)], "ticker string")
+    got = {r["ticker"]: (r["source"], json.loads(r["body"])) for r in R.forecast_responses(tickers, saved, start="2025-01-02").collect()}
+    assert got == {
+        "OWN": ("ticker", [{"Date": "2025-01-02", "PredictedClose": 11.0}]),
+        "OTHER": ("shared", [{"Date": "2025-01-02", "PredictedClose": 21.0}]),
+    }
+    alone = R.forecast_responses(tickers, saved.where("ticker = 'OWN'"), start="2026-01-01").collect()
+    assert {tuple(r) for r in alone} == {("OWN", "ticker", "[]"), ("OTHER", None, "[]")}
