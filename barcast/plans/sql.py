@@ -364,7 +364,7 @@ def _price_field(name: str) -> str:
     return f"CASE WHEN lower({raw}) IN ('', 'nan', 'null') THEN NULL ELSE {raw} END"
 
 
-INGEST_PRICE_FILES_SQL = f"""
+INGEST_PRICE_FILES_SQL = rf"""
 WITH f AS (SELECT file_name, body FROM csv_files WHERE kind = 'prices'),
 lines AS (
   SELECT file_name, unnest(range(1, len(string_split(body, chr(10))) + 1)) AS line_no,
