@@ -236,9 +236,10 @@ def ticker_forecast_run(spark, base_dir, as_of: str = "2024-12-31", days: int =
     samples = SQ.chronological_split(SQ.sequences(feats, settings.seq_len))
     models = LS.train_lstm(samples, stats, settings)
     LS.save_models(models, f"{out}/models")
-    models = LS.load_models(spark, f"{out}/models")
+    models = LS.load_models(spark, f"{out}/models", models.schema)
     latest = SQ.latest_sequence(feats, settings.seq_len)
-    LS.forecast_lstm(models, latest, days).write.mode("overwrite").parquet(f"{out}/forecasts")
-    result = spark.read.parquet(f"{out}/forecasts")
+    forecasts = LS.forecast_lstm(models, latest, days)
+    forecasts.write.mode("overwrite").parquet(f"{out}/forecasts")
+    result = spark.read.schema(forecasts.schema).parquet(f"{out}/forecasts")
     EX.write_per_key_csv(result, out, "predictions_{}.csv", EX.FORECAST_CSV_COLUMNS)
     return result
