@@ -39,11 +39,15 @@ def parse_instant(text: Column | str) -> Column:
     """Parse ISO-8601 text into an instant; NULL when it does not parse.
 
     ``YYYY-MM-DD`` is midnight UTC; a date-time without a zone (``T`` or space
-    separated) is read as UTC; ``Z`` and ``+hh:mm``/``-hh:mm`` offsets are honoured.
+    separated) is read as UTC; ``Z`` and offsets such as ``+05:30``, ``+0530`` or ``+05``
+    are honoured. Digits beyond microseconds are cut off.
     """
     s = F.trim(_col(text))
     s = F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.concat(s, F.lit("T00:00:00"))).otherwise(s)
     s = F.regexp_replace(s, r"^(\d{4}-\d{2}-\d{2}) ", "$1T")
+    s = F.regexp_replace(s, r"(\.\d{6})\d+", "$1")
+    s = F.regexp_replace(s, r"(T.*[+-]\d{2})(\d{2})$", "$1:$2")
+    s = F.regexp_replace(s, r"(T.*[+-]\d{2})$", "$1:00")
     s = F.when(s.rlike(r"(Z|[+-]\d{2}:\d{2})$"), s).otherwise(F.concat(s, F.lit("Z")))
     return F.try_to_timestamp(s, F.lit(_ISO_INSTANT))
 
@@ -54,6 +58,12 @@ def parse_day(text: Column | str) -> Column:
     return F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
 
 
+def parse_number(text: Column | str) -> Column:
+    """Parse decimal text, with or without an exponent; NULL for anything else."""
+    s = F.trim(_col(text))
+    return F.when(s.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), s.try_cast("double"))
+
+
 def fixed_text(c: Column | str, decimals: int) -> Column:
     """Fixed-point text: halves rounded away from zero, no grouping, NULL stays NULL."""
     c = _col(c)

@@ -47,10 +47,11 @@ def resolve_post_source(spark, base_dir, shared: str = "data/shared_tweets_proce
     usability is one value, attached to every ticker without a join on a hot key.
     """
     files = read_table(spark, base_dir, "csv_files")
-    first = F.regexp_replace(F.substring_index("body", "\n", 1), "\r$", "")
+    first = F.regexp_replace(F.substring_index("body", "\n", 1), "^\\ufeff|\r$", "")
+    name = lambda h: F.lower(F.trim(F.regexp_replace(h, '^\\s*"(.*)"\\s*$', "$1")))
     usable = files.select(
         "file_name",
-        F.exists(F.split(first, ",", -1), lambda h: F.lower(F.trim(F.regexp_replace(h, "^\\ufeff", ""))) == "date").alias("ok"),
+        F.exists(F.split(first, ",", -1), lambda h: name(h) == "date").alias("ok"),
     ).where("ok")
     shared_ok = usable.where(F.col("file_name") == shared).select(F.count(F.lit(1)) > 0).scalar()
     own = usable.select(F.col("file_name").alias("_own"))
@@ -82,10 +83,31 @@ def saved_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     return EX.read_forecast_csvs(spark, f"{folder.rstrip('/')}/predictions_*.csv")
 
 
+def saved_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the forecast files that a forecast job left in ``folder``, with file name and time."""
+    return EX.read_forecast_lines(spark, f"{folder.rstrip('/')}/predictions*.csv")
+
+
 def forecast_responses(spark, base_dir, out_dir: str | None = None):
     """The JSON array of forecasts for every ticker, read from the files that the linear forecast saved."""
-    saved = forecast_csv_roundtrip(J.recursive_linear_forecast(spark, base_dir), out_dir)
-    return R.forecast_responses(read_table(spark, base_dir, "tickers"), saved)
+    out = out_dir or scratch_path(spark, "forecast-csv")
+    EX.write_per_key_csv(J.recursive_linear_forecast(spark, base_dir), out, "predictions_{}.csv", EX.FORECAST_CSV_COLUMNS)
+    report = R.forecast_report(read_table(spark, base_dir, "tickers"), saved_files(spark, out))
+    return report.select("ticker", "source", "body")
+
+
+def write_responses(report: DataFrame, folder: str) -> None:
+    """One JSON file per ticker, in ``folder/ticker={TICKER}``."""
+    bodies = report.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(F.first("body").alias("body"))
+    bodies.repartition("ticker").write.mode("overwrite").partitionBy("ticker").text(folder)
+
+
+def forecast_vs_actual(spark, base_dir, out_dir: str | None = None):
+    """Error of past forecasts per ticker and horizon step; the pairs behind it are written."""
+    out = out_dir or scratch_path(spark, "forecast-pairs")
+    pairs = R.forecast_pairs(read_table(spark, base_dir, "forecasts"), J.current(spark, base_dir))
+    pairs.write.mode("overwrite").parquet(out)
+    return R.forecast_errors(spark.read.schema(pairs.schema).parquet(out))
 
 
 def fetch_history_job(spark, base_dir, as_of: str = "2024-12-31", tickers: list[str] | None = None,

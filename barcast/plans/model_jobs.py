@@ -1,7 +1,7 @@
 """Training, scoring and forecasting jobs for the forest and the per-ticker LSTM.
 
 Fitted models are saved under the shared checkpoint folder and reused by later
-jobs in the same application (keyed by table folder and settings), so scoring,
+jobs in the same application while tables and settings stay the same, so scoring,
 forecasting and reports load a saved model instead of refitting.
 """
 
@@ -16,6 +16,7 @@ from barcast.operators import posts as P
 from barcast.operators import reports as R
 from barcast.operators import sentiment as SN
 from barcast.operators import sequences as SQ
+from barcast.plans import file_jobs as FJ
 from barcast.plans import forest as FO
 from barcast.plans import jobs as J
 from barcast.plans import lstm as LS
@@ -41,12 +42,21 @@ def _remember(spark: SparkSession, key: tuple, path: str) -> None:
     _SAVED[(spark.sparkContext.applicationId, *key)] = path
 
 
+def _version(spark: SparkSession, base_dir: str) -> tuple:
+    """Tells one state of the tables that models learn from from another, by their files' names, times and sizes."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
+    return tuple(
+        read_table(spark, base_dir, name).agg(F.count("*"), F.bit_xor(file), F.sum(file % 1_000_003)).first()
+        for name in ("bars", "posts")
+    )
+
+
 # --- forest ----------------------------------------------------------------------
 
 
 def saved_forest(spark: SparkSession, base_dir: str, settings: FO.ForestSettings = FO.ForestSettings()) -> str:
     """Path of the forest fitted on the training table; fits and saves it once."""
-    key = ("forest", base_dir, settings)
+    key = ("forest", base_dir, _version(spark, base_dir), settings)
     path = _cached(spark, key)
     if path:
         return path
@@ -103,6 +113,22 @@ def forecast_forest_job(spark, base_dir, days: int = 30, out_dir: str | None = N
     return result
 
 
+def forecast_report_job(spark, base_dir, start: str | None = None, end: str | None = None, out_dir: str | None = None,
+                        days: int = 30, settings: FO.ForestSettings = FO.ForestSettings()):
+    """The answer to a forecast request for every ticker, from the stored forecast files.
+
+    Responses are written as one JSON file per ticker; those from files that the forest
+    forecast saves now are written beside them.
+    """
+    out = out_dir or scratch_path(spark, "forecast-report")
+    tickers = read_table(spark, base_dir, "tickers")
+    report = R.forecast_report(tickers, read_table(spark, base_dir, "forecasts"), start, end)
+    FJ.write_responses(report, f"{out}/responses")
+    forecast_forest_job(spark, base_dir, days, f"{out}/forest", settings)
+    FJ.write_responses(R.forecast_report(tickers, FJ.saved_files(spark, f"{out}/forest"), start, end), f"{out}/forest-responses")
+    return report
+
+
 def walk_forward_forest(spark, base_dir, settings: FO.ForestSettings = FO.ForestSettings()):
     training = J.training(spark, base_dir).cache()
     return FO.walk_forward(training, SQ.expanding_folds(training), settings)
@@ -129,7 +155,7 @@ def select_features(spark, base_dir, k: int = 6):
 
 def saved_lstm(spark: SparkSession, base_dir: str, settings: LS.LstmSettings = LS.LstmSettings()) -> str:
     """Path of the per-ticker model table; trains and saves it once."""
-    key = ("lstm", base_dir, settings)
+    key = ("lstm", base_dir, _version(spark, base_dir), settings)
     path = _cached(spark, key)
     if path:
         return path

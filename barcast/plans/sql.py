@@ -470,6 +470,20 @@ WHERE date >= DATE '2024-12-31' - INTERVAL 120 MONTH AND date < DATE '2024-12-31
 BARS_CSV_ROUNDTRIP_SQL = "WITH " + CURRENT_BARS_CTE + """
 SELECT ticker, date, open, high, low, close, adj_close, volume FROM cur"""
 
+FORECAST_VS_ACTUAL_SQL = "WITH " + CURRENT_BARS_CTE + f""",
+lines AS (
+  SELECT DISTINCT file_name, written_at, date, CASE WHEN {_nan('predicted_close')} THEN NULL ELSE predicted_close END AS p
+  FROM forecasts WHERE date IS NOT NULL
+),
+steps AS (
+  SELECT *, CAST(dense_rank() OVER (PARTITION BY file_name, written_at ORDER BY date) AS INT) AS step,
+         regexp_extract(file_name, 'predictions_(.*)\\.csv', 1) AS ticker
+  FROM lines
+)
+SELECT s.ticker, s.step, count(*) AS n, avg((p - close) ** 2) AS mse, avg(abs(p - close)) AS mae
+FROM steps s JOIN cur USING (ticker, date) WHERE p IS NOT NULL AND close IS NOT NULL
+GROUP BY ALL"""
+
 # Tokens with their lexicon kinds and valences, one row per distinct post.
 SCORING_CTE = r"""
 lex AS (SELECT map(list(token), list(valence)) AS v, map(list(token), list(kind)) AS k FROM lexicon),
@@ -585,6 +599,7 @@ ORACLE_SQL = {
     "ingest_price_files": INGEST_PRICE_FILES_SQL,
     "upsert_price_files": UPSERT_PRICE_FILES_SQL,
     "parse_scraped_lines": PARSE_SCRAPED_LINES_SQL,
+    "forecast_vs_actual": FORECAST_VS_ACTUAL_SQL,
     "parse_post_dates": PARSE_POST_DATES_SQL,
     "resolve_post_source": RESOLVE_POST_SOURCE_SQL,
     "fetch_history_job": FETCH_HISTORY_JOB_SQL,

@@ -118,6 +118,14 @@ def read_price_csvs(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
+def read_forecast_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """Lines of saved forecast files: ``(file_name, written_at, date, predicted_close)``."""
+    return _read_csv_strings(spark, pattern).select(
+        F.col("_file").alias("file_name"), F.col("_metadata.file_modification_time").alias("written_at"),
+        F.to_date("Date", "yyyy-MM-dd").alias("date"), F.col("PredictedClose").cast("double").alias("predicted_close"),
+    )
+
+
 def read_forecast_csvs(spark: SparkSession, pattern: str) -> DataFrame:
     """Read saved forecasts; ticker from ``predictions_{TICKER}.csv``, step renumbered by date."""
     from pyspark.sql import Window

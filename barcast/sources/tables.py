@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("tickers", "bars", "posts", "post_lines", "lexicon", "csv_files")
+TABLES = ("tickers", "bars", "posts", "post_lines", "lexicon", "csv_files", "forecasts")
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

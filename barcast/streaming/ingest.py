@@ -5,7 +5,7 @@ named by the micro-batch id (``batch=000000042``). A replayed batch after a
 restart overwrites its own folder, and the streaming checkpoint records which
 input was consumed, so nothing is lost or applied twice. Readers fold the
 per-batch outputs into the current table with order-independent rules (latest
-stamp wins, first arrival wins, sums add), so the folding can run at any time
+stamp wins, first arrival wins, counts add), so the folding can run at any time
 and compaction is just writing the folded table.
 """
 
@@ -14,14 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from barcast.operators.bars import VERSION_COLS, latest_versions
 from barcast.sources import scraped as SC
 from barcast.sources.export import _fs
 from barcast.operators import sentiment as SN
 from barcast.functions.columns import utc_day
-from barcast.session import ship_package
 
 
 def _batch_dir(table_dir: str, batch_id: int) -> str:
@@ -81,45 +79,19 @@ def read_bar_table(spark: SparkSession, table_dir: str) -> DataFrame:
 POST_SCHEMA = "post_id bigint, ticker string, ts timestamp, username string, content string, first_scraped_at timestamp"
 
 
-def _first_arrival(key, pdfs, state):
-    """Emit a post the first time its id is seen: its least (scraped_at, ticker) version."""
-    import pandas as pd
-
-    if state.exists:
-        return
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    if pdf.empty:
-        return
-    first = pdf.sort_values(["scraped_at", "ticker"], kind="mergesort").head(1)
-    state.update((True,))
-    yield pd.DataFrame({
-        "post_id": first["post_id"].to_numpy(), "ticker": first["ticker"].to_numpy(),
-        "ts": first["ts"].to_numpy(), "username": first["username"].to_numpy(),
-        "content": first["content"].to_numpy(), "first_scraped_at": first["scraped_at"].to_numpy(),
-    })
-
-
-def first_arrival_stream(lines: DataFrame) -> DataFrame:
-    """Streaming posts parsed from scraped lines, each post id emitted once, at first arrival.
+def start_post_ingest(lines: DataFrame, table_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
+    """Parse a stream of scraped lines into a posts table.
 
-    A stateful operator keyed by post id keeps one flag per id in the state store,
-    so each micro-batch costs lookups for its own ids only and a restart resumes
-    from the checkpointed state. Lines must arrive in ``scraped_at`` order across
-    micro-batches; within a batch the least (scraped_at, ticker) version wins.
+    Each micro-batch writes its own first arrival of every post id and how many lines
+    named it; readers keep the earliest arrival over all batches, in whatever order
+    the lines came.
     """
-    ship_package(lines.sparkSession)
-    parsed = SC.parse_scraped_lines(lines).where(F.col("post_id").isNotNull())
-    return parsed.groupBy("post_id").applyInPandasWithState(
-        _first_arrival, POST_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def start_post_ingest(lines: DataFrame, table_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
-    """Parse a stream of scraped lines into a posts table, one row per post id."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(table_dir, batch_id))
+        SC.first_arrivals(SC.parse_scraped_lines(batch), count="n_lines").write.mode("overwrite").parquet(
+            _batch_dir(table_dir, batch_id)
+        )
 
-    return _start(first_arrival_stream(lines), handle, checkpoint_dir, once)
+    return _start(lines, handle, checkpoint_dir, once)
 
 
 def start_skipped_counts(lines: DataFrame, counts_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
@@ -130,39 +102,43 @@ def start_skipped_counts(lines: DataFrame, counts_dir: str, checkpoint_dir: str,
     return _start(lines, handle, checkpoint_dir, once)
 
 
-def read_post_table(spark: SparkSession, table_dir: str) -> DataFrame:
+def _earliest(rows: DataFrame, *others) -> DataFrame:
+    """One row per post id over all batches: the least (first_scraped_at, ticker)."""
+    kept = [c for c in rows.columns if c not in ("post_id", "n_lines")]
+    first = F.min_by(F.struct(*kept), F.struct("first_scraped_at", "ticker")).alias("_first")
+    return rows.groupBy("post_id").agg(first, *others).select(
+        "post_id", *[f"_first.{c}" for c in kept], *[c for c in ("n_lines",) if others]
+    )
+
+
+def read_post_table(spark: SparkSession, table_dir: str, with_lines: bool = False) -> DataFrame:
+    """The posts table, one row per post id; ``with_lines`` adds ``n_lines``, the lines that named it."""
     rows = read_batches(spark, table_dir)
     if rows is None:
-        return spark.createDataFrame([], "post_id bigint, ticker string, ts timestamp, username string, "
-                                         "content string, first_scraped_at timestamp")
-    return rows.select("post_id", "ticker", "ts", "username", "content", "first_scraped_at")
+        return spark.createDataFrame([], POST_SCHEMA + (", n_lines bigint" if with_lines else ""))
+    return _earliest(rows, *([F.sum("n_lines").alias("n_lines")] if with_lines else []))
 
 
-def start_daily_sentiment(lines: DataFrame, lexicon: DataFrame, posts_dir: str, daily_dir: str,
-                          checkpoint_dir: str, once: bool = True) -> StreamingQuery:
-    """Running daily sentiment per ticker from scraped lines, late posts included.
+def start_daily_sentiment(lines: DataFrame, lexicon: DataFrame, scored_dir: str, checkpoint_dir: str,
+                          once: bool = True) -> StreamingQuery:
+    """Score a stream of scraped lines for running daily sentiment, late posts included.
 
-    Each batch receives the posts seen for the first time, records them, and adds
-    their count and score sum to their (ticker, UTC day); a day is updated whenever
-    posts for it arrive, however late.
+    Each micro-batch writes the scores of its own posts without their texts.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = batch.cache()
-        new.write.mode("overwrite").parquet(_batch_dir(posts_dir, batch_id))
-        scored = SN.with_scores(new.where(F.col("ts").isNotNull()), lexicon)
-        agg = scored.groupBy("ticker", utc_day("ts").alias("day")).agg(
-            F.count(F.lit(1)).alias("n_posts"), F.sum("sentiment").alias("score_sum")
+        scored = SN.with_scores(SC.first_arrivals(SC.parse_scraped_lines(batch)), lexicon)
+        scored.select("post_id", "ticker", "ts", "first_scraped_at", "sentiment").write.mode("overwrite").parquet(
+            _batch_dir(scored_dir, batch_id)
         )
-        agg.write.mode("overwrite").parquet(_batch_dir(daily_dir, batch_id))
-        new.unpersist()
 
-    return _start(first_arrival_stream(lines), handle, checkpoint_dir, once)
+    return _start(lines, handle, checkpoint_dir, once)
 
 
-def read_daily_sentiment(spark: SparkSession, daily_dir: str) -> DataFrame:
-    rows = read_batches(spark, daily_dir)
+def read_daily_sentiment(spark: SparkSession, scored_dir: str) -> DataFrame:
+    """Posts and mean score per ticker and UTC day; every post counts once, at its first arrival."""
+    rows = read_batches(spark, scored_dir)
     if rows is None:
         return spark.createDataFrame([], "ticker string, day date, n_posts bigint, sentiment double")
-    return rows.groupBy("ticker", "day").agg(
-        F.sum("n_posts").alias("n_posts"), (F.sum("score_sum") / F.sum("n_posts")).alias("sentiment")
+    return _earliest(rows).where(F.col("ts").isNotNull()).groupBy("ticker", utc_day("ts").alias("day")).agg(
+        F.count("*").alias("n_posts"), F.avg("sentiment").alias("sentiment")
     )

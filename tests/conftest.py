@@ -82,7 +82,7 @@ def spark_to_pandas(df) -> pd.DataFrame:
     return pd.DataFrame([tuple(r) for r in rows], columns=df.columns, dtype=object)
 
 
-def duckdb_query(sql: str, base_dir: str, tables=("bars", "posts", "tickers", "lexicon", "post_lines", "csv_files")) -> pd.DataFrame:
+def duckdb_query(sql: str, base_dir: str, tables=("bars", "posts", "tickers", "lexicon", "post_lines", "csv_files", "forecasts")) -> pd.DataFrame:
     import duckdb
 
     con = duckdb.connect()

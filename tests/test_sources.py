@@ -9,7 +9,9 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from barcast.functions.columns import parse_number
 from barcast.operators import bars as B
 from barcast.operators import reports as R
 from barcast.plans import file_jobs
@@ -141,12 +143,43 @@ def test_responses_prefer_own_forecast_files(spark, tmp_path):
     days = [dt.date(2025, 1, d) for d in (1, 2)]
     rows = [(t, i + 1, d, p + i) for t, p in (("OWN", 10.0), ("lstm", 20.0)) for i, d in enumerate(days)]
     made = spark.createDataFrame(rows, "ticker string, step int, date date, predicted_close double")
-    saved = file_jobs.forecast_csv_roundtrip(made, str(tmp_path / "forecasts"))
-    tickers = spark.createDataFrame([("OWN",), ("OTHER",)], "ticker string")
-    got = {r["ticker"]: (r["source"], json.loads(r["body"])) for r in R.forecast_responses(tickers, saved, start="2025-01-02").collect()}
-    assert got == {
-        "OWN": ("ticker", [{"Date": "2025-01-02", "PredictedClose": 11.0}]),
-        "OTHER": ("shared", [{"Date": "2025-01-02", "PredictedClose": 21.0}]),
+    file_jobs.forecast_csv_roundtrip(made, str(tmp_path / "forecasts"))
+    saved = file_jobs.saved_files(spark, str(tmp_path / "forecasts"))
+    tickers = spark.createDataFrame([("OWN",), ("OTHER",), ("OWN",)], "ticker string")
+    got = R.forecast_report(tickers, saved, start="2025-01-02").collect()
+    assert len(got) == 3 and {r["ticker"]: (r["source"], r["file_name"], json.loads(r["body"])) for r in got} == {
+        "OWN": ("ticker", "predictions_OWN.csv", [{"Date": "2025-01-02", "PredictedClose": 11.0}]),
+        "OTHER": ("shared", "predictions_lstm.csv", [{"Date": "2025-01-02", "PredictedClose": 21.0}]),
     }
-    alone = R.forecast_responses(tickers, saved.where("ticker = 'OWN'"), start="2026-01-01").collect()
-    assert {tuple(r) for r in alone} == {("OWN", "ticker", "[]"), ("OTHER", None, "[]")}
+    alone = R.forecast_report(tickers, saved.where("file_name = 'predictions_OWN.csv'"), start="2026-01-01").collect()
+    assert sorted(map(tuple, alone), reverse=True)[-1] == ("OTHER", None, None, [], "[]")
+    assert ("OWN", "predictions_OWN.csv", "ticker", [], "[]") in map(tuple, alone)
+
+
+def test_reports_use_the_latest_version_of_a_file(spark):
+    day, nan = dt.date(2025, 1, 1), float("nan")
+    rows = [("predictions_A.csv", dt.datetime(2024, 1, d), day + dt.timedelta(days=k), v)
+            for d, k, v in ((1, 0, 1.0), (2, 1, nan), (2, 0, 2.0), (2, 0, 2.0), (2, 2, None))]
+    saved = spark.createDataFrame(rows, "file_name string, written_at timestamp, date date, predicted_close double")
+    (row,) = R.forecast_report(spark.createDataFrame([("A",)], "ticker string"), saved).collect()
+    assert [tuple(r) for r in row["records"]] == [(day, 2.0), (day + dt.timedelta(days=1), None), (day + dt.timedelta(days=2), None)]
+    assert json.loads(row["body"])[1] == {"Date": "2025-01-02", "PredictedClose": None}
+
+
+def test_scraped_lines_are_strict_json(spark):
+    # Lines made up for the test.
+    good = {'\t{"id":4,"date":"2024-01-02T10:00:00.1234567Z"}': 4, '{"id":"3"}': None, "{}": None, '{"id":5,"date":5}': 5,
+            '{"id":12,"date":"2024-01-02 10:00:00+0530"}': 12}
+    bad = ['{"id":1} trailing', '{"id":2}{"id":3}', '{"id":6},{"id":7}', '{"id":8}] x', '{"id":9}} x', "[1]", "null", "", None,
+           "{'id':1}", '{"id":14},"b":{}', '{"id":15,"content":"tr']
+    lines = spark.createDataFrame([(None, "T", line) for line in [*good, *bad]], "scraped_at timestamp, ticker string, line string")
+    assert [r["post_id"] for r in SC.parse_scraped_lines(lines).collect()] == list(good.values())
+    assert [r["ts"] for r in SC.parse_post_dates(lines).select(F.col("ts").cast("string").alias("ts")).collect()] == [
+        "2024-01-02 10:00:00.123456", "2024-01-02 04:30:00"
+    ]
+
+
+def test_numbers_are_decimal_text(spark):
+    texts = {"12f": None, "1d": None, " 1.5 ": 1.5, "-2e3": -2000.0, ".5": 0.5, "": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_number("t").alias("n")).collect()
+    assert [r["n"] for r in rows] == list(texts.values())

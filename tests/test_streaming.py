@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barcast.operators import bars as B
 from barcast.operators import posts as P
 from barcast.operators import sentiment as SN
+from barcast.plans import stream_jobs
 from barcast.sources import scraped as SC
 from barcast.sources.tables import read_table
 from barcast.streaming import ingest as ST
@@ -85,7 +86,7 @@ def test_daily_sentiment_stream(spark, odd, tmp_path):
     for i, p in enumerate(staged):
         _copy_into(spark, p, str(landing), f"l{i}")
     s = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(str(landing))
-    ST.start_daily_sentiment(s, lexicon, str(tmp_path / "posts"), str(tmp_path / "daily"), str(tmp_path / "ckpt")).awaitTermination()
+    ST.start_daily_sentiment(s, lexicon, str(tmp_path / "daily"), str(tmp_path / "ckpt")).awaitTermination()
     got = {(r["ticker"], r["day"]): r for r in ST.read_daily_sentiment(spark, str(tmp_path / "daily")).collect()}
     posts = SC.first_arrivals(SC.parse_scraped_lines(lines)).where("ts is not null")
     scored = SN.with_scores(posts, lexicon)
@@ -95,3 +96,12 @@ def test_daily_sentiment_stream(spark, odd, tmp_path):
     for r in want:
         g = got[(r["ticker"], r["day"])]
         assert g["n_posts"] == r["n"] and g["sentiment"] == pytest.approx(r["s"], abs=1e-12)
+
+
+def test_restarted_ingest_counts_every_line_once(spark, odd, tmp_path):
+    parsed = SC.parse_scraped_lines(read_table(spark, odd, "post_lines"))
+    want = SC.first_arrivals(parsed, count="n_lines")
+    got = stream_jobs.stream_ingest_posts_restart(spark, odd, out_dir=str(tmp_path))
+    assert {r["run"] for r in got.select("run").distinct().collect()} == {1, 2}
+    assert got.count() == want.count() and got.drop("run").exceptAll(want).count() == 0
+    assert got.drop("run", "n_lines").exceptAll(stream_jobs.stream_ingest_posts(spark, odd)).count() == 0
