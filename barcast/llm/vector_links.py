@@ -17,17 +17,26 @@ from barcast.llm.components import components
 from barcast.session import ship_package
 
 
-def near_pairs(x: np.ndarray, y: np.ndarray, cosine: float, block: int = 8):
-    """Index pairs (i, j) of unit rows of ``x`` and ``y`` with at least this cosine, in bounded pieces."""
+def near_pairs(x: np.ndarray, y: np.ndarray, cosine: float, block: int = 16):
+    """Index pairs (i, j) of unit rows of ``x`` and ``y`` with at least this cosine, in bounded pieces.
+
+    Squared distances within a block come from one product in single precision; its
+    rounding is far below the slack on the budget, and what passes is checked in double.
+    """
     width = x.shape[1]
     rotation = np.linalg.qr(np.random.default_rng(3).normal(size=(width, width)))[0]
     rx, ry = x @ rotation, y @ rotation
-    for at in range(0, len(x), 256):
-        close = np.zeros((len(x[at : at + 256]), len(y)), bool)
-        for b in range(0, width, block):
-            p, q = rx[at : at + 256, b : b + block], ry[:, b : b + block]
-            apart = (p * p).sum(1)[:, None] + (q * q).sum(1) - 2 * (p @ q.T)
-            close |= apart <= (2 - 2 * cosine) * p.shape[1] / width + 1e-9
+    blocks = []
+    for b in range(0, width, block):
+        p, q = rx[:, b : b + block], ry[:, b : b + block]
+        left = np.column_stack([-2 * p, (p * p).sum(1), np.ones(len(p))])
+        right = np.column_stack([q, np.ones(len(q)), (q * q).sum(1)])
+        budget = (2 - 2 * cosine) * p.shape[1] / width + 1e-5
+        blocks.append((left.astype(np.float32), np.ascontiguousarray(right.T, np.float32), np.float32(budget)))
+    for at in range(0, len(x), 128):
+        close = np.zeros((len(x[at : at + 128]), len(y)), bool)
+        for left, right, budget in blocks:
+            close |= left[at : at + 128] @ right <= budget
         i, j = np.nonzero(close)
         for k in range(0, len(i), 50_000):
             a, b = i[k : k + 50_000] + at, j[k : k + 50_000]
