@@ -19,20 +19,33 @@ from pyspark.sql import functions as F
 
 from barcast.llm.common import stored
 
-STATISTICS = ["mean_word", "distinct_share", "upper_share", "symbol_share", "line_words"]
+STATISTICS = ["mean_word", "distinct_share", "upper_share", "symbol_share", "break_share"]
+BLOCK_WORDS = 100
+
+
+def _distinct_share(words: Column) -> Column:
+    """The share of words that are new within their block of ``BLOCK_WORDS``. Over a whole
+    text that share would fall with its length, as any language runs out of new words."""
+
+    def of_blocks(w: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor((F.size(w) - 1) / BLOCK_WORDS).cast("int"))
+        new = F.transform(blocks, lambda i: F.size(F.array_distinct(F.slice(w, i * BLOCK_WORDS + 1, F.lit(BLOCK_WORDS)))))
+        return F.aggregate(new, F.lit(0), lambda a, n: a + n) / F.size(w)
+
+    return F.transform(F.array(words), of_blocks)[0]  # splits the text once, not for each block
 
 
 def text_statistics(text: Column) -> dict[str, Column]:
-    """Scale-free statistics of a whole text; NULL and empty texts give zeros."""
+    """Statistics of a whole text that do not depend on its length."""
     text = F.coalesce(text, F.lit(""))
     chars = F.greatest(F.length(text), F.lit(1))
     words = F.split(text, " ")
     return {
         "mean_word": F.length(text) / F.size(words),
-        "distinct_share": F.size(F.array_distinct(words)) / F.size(words),
+        "distinct_share": _distinct_share(words),
         "upper_share": F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")) / chars,
         "symbol_share": F.length(F.regexp_replace(text, r"[\p{L}\s]+", "")) / chars,
-        "line_words": F.size(words) / (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1),
+        "break_share": (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))) / F.size(words),
     }
 
 

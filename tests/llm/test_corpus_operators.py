@@ -128,6 +128,18 @@ def test_quality_rules_on_held_out_rows(spark):
     assert fit_quality_rules(docs, labels.limit(0)).score(docs).first()["score"] == 0.5
 
 
+def test_quality_does_not_fall_with_length(spark):
+    rng = random.Random(5)
+    vocabulary = _sentence(rng, 600).split()
+    good = ["\n".join(" ".join(rng.choices(vocabulary, k=12)) for _ in range(rng.randint(3, 40))) for _ in range(150)]
+    bad = [" ".join(rng.choices(vocabulary[i : i + 4], k=rng.randint(40, 400))) for i in range(150)]
+    docs = spark.createDataFrame(list(enumerate([*good, *bad])), "doc_id long, text string")
+    model = fit_quality_rules(docs, spark.createDataFrame([(i, int(i < 150)) for i in range(300)], "doc_id long, quality int"))
+    long = [(0, "\n".join(good)), (1, "\n".join(good * 10)), (2, "\n".join(bad))]
+    scores = {r["doc_id"]: r["score"] for r in model.score(spark.createDataFrame(long, "doc_id long, text string")).collect()}
+    assert scores[0] > 0.5 and scores[1] > 0.5 and scores[2] < 0.5
+
+
 def test_url_rules(spark):
     rules = {"com/": "allow", "example.com/en/": "block", "net/es/": "block"}
     urls = ["http://A.Example.com/en/1?x", "http://notexample.com/en/1", "https://b.net/es/2#t", None, "nothing", "http://b.net"]
