@@ -12,17 +12,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PHONE = r"\+\d{1,3} ?\(?\d{3}\)?[ -]?\d{3}-?\d{4}(?!\w)"
+#: Phone numbers: with a country code, grouped 3-3-4 or otherwise; then national ones.
+PHONE = "|".join([
+    r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\w)",
+    r"\+[1-9](?:[ ./()-]{0,2}\d){7,14}(?!\w)",
+    r"(?:(?<![\w.-])1[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?![.-]?\d)",
+    r"(?<![\w.-])(?:1[ .-])?(?:\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3}-)|[2-9]\d\d [2-9]\d\d )\d{4}(?![.-]?\d)",
+    r"(?<![\w.-])(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}[ /-])\d{3,4}[ -]?\d{3,4}(?![.-]?\d)",
+    r"(?<![\w.-])0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})(?![.-]?\d)",
+])
 ADDRESS = r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\w|\.\w)"
 DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 CARD = r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
 EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)++"
 ACCESS_KEY = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
-SECRET = r"""(?<!\w)(?:password|passwd|secret|token|api_key)\s?[=:]\s?["']?[\w+/-]{8,}+"""
+SECRET = r"""(?<![^\W_])(?i:password|passwd|secret|token|api_key)["']?\s?[=:]\s?["']?[\w+/-]{8,}+"""
 PRIVATE = "|".join([PHONE, ADDRESS, DATE, SOCIAL, CARD, EMAIL, ACCESS_KEY, SECRET])
 #: What stays in front of a value: a country code, a key's type, a field's name.
-PREFIX = r"""^(?:\+\d{1,3}(?= ?\()|\+\d|AKIA|[a-z_]+\s?[=:]\s?["']?)"""
+PREFIX = r"""^(?:\+\d{1,3}(?=[ .(-])|\+\d|AKIA|[A-Za-z_]+["']?\s?[=:]\s?["']?)"""
 
 
 def _feistel(left: Column, right: Column, left_size: Column, right_size: Column, key: str) -> Column:

@@ -117,6 +117,23 @@ def test_pseudonyms_keep_formats(spark):
     assert dt.date.fromisoformat(born) and not any(v in out[1] for v in ("a.b7@", "4111111111111111", "555-0100", "10.0.0.7"))
 
 
+def test_usual_forms_of_phones_and_secrets_are_masked(spark):
+    # Made-up phone numbers and credentials.
+    private = [
+        "+1 (212) 555-0100", "+1-212-555-0100", "+1 212 555 0100", "(212) 555-0100", "212-555-0100", "212.555.0100", "212 555 0100",
+        "1-800-555-0100", "+12125550100", "+44 20 7946 0958", "+44 (0)20 7946 0958", "020 7946 0958", "(020) 7946 0958", "01 99 00 12 34",
+        'TOKEN = "q8Zt4LmW2x"', "Password: q8Zt4LmW2x", "DB_PASSWORD=q8Zt4LmW2x", '"api_key": "q8Zt4LmW2x"',
+    ]
+    public = ["1234567890", "12-30-2024", "10:30-11:45", "100 200 3000", "1.234.567", "ISBN 978-0-306-40615-7", "token of thanks", "3.14159265"]
+    rows = spark.createDataFrame([(i, f"see {t}, then go") for i, t in enumerate([*private, *public])], "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in pseudonymised(rows, "k").collect()}
+    shape = lambda t: re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub(r"\d", "0", t)))
+    for i, t in enumerate(private):
+        value = re.split(r"[=:]", t)[-1].strip(' "')
+        assert value not in out[i] and shape(out[i]) == shape(f"see {t}, then go"), (t, out[i])
+    assert [out[len(private) + i] for i in range(len(public))] == [f"see {t}, then go" for t in public]
+
+
 def test_quality_rules_on_held_out_rows(spark):
     rng = random.Random(1)
     good = [_sentence(rng, 60) for _ in range(120)]
