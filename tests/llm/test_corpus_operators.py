@@ -95,7 +95,9 @@ def test_packing_keeps_every_token(docs, texts):
     for t in [*filter(None, texts), "a  b", " \n x", "a　 　b", "<|endoftext|> a"]:
         assert encoder.encode(t) == np.array(encoder.whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes()
     for i, t in enumerate(texts):
-        assert sum(r["length"] for r in rows if r["id"] == 3 * i) == len(encoder.encode(t or "")) // 4 + 1
+        pieces = sorted((r for r in rows if r["id"] == 3 * i), key=lambda r: r["piece"])
+        assert sum((r["ids"] for r in pieces), []) == [*np.frombuffer(encoder.encode(t or ""), "<u4").tolist(), 2]
+        assert all(r["length"] == len(r["ids"]) for r in pieces)
     for s in {r["sequence_id"] for r in rows}:
         at = 0
         for r in sorted((r for r in rows if r["sequence_id"] == s), key=lambda r: r["offset"]):
