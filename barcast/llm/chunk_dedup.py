@@ -2,8 +2,9 @@
 
 A gear hash rolls over the bytes of a text; a chunk ends after a white-space byte
 where some bits of the hash are zero. Boundaries depend on the last 16 bytes only, so
-text inserted into one copy of a passage shifts no chunk further on. Chunks are
-compared by digest.
+text inserted into one copy of a passage shifts no chunk further on. Runs of chunks
+that are long enough for a passage are compared by digest, so stock phrases that
+earlier documents hold one by one do not add up to a repeat.
 """
 
 from __future__ import annotations
@@ -44,54 +45,69 @@ def chunk_starts(data: bytes, smallest: int = 16, largest: int = 1024) -> list[i
     return starts
 
 
-def _chunks(batches):
-    for batch in batches:
-        ids, starts, lengths, digests = [], [], [], []
-        for doc_id, text in zip(batch.column("id"), batch.column("text")):
-            data = (text.as_py() or "").encode("utf-8", "surrogatepass")
-            cuts = chunk_starts(data)
-            ends = [*cuts[1:], len(data)]
-            ids.append(np.full(len(cuts), doc_id.as_py(), np.int64))
-            starts += cuts
-            lengths += [e - s for s, e in zip(cuts, ends)]
-            digests += [hashlib.blake2b(data[s:e], digest_size=16).digest() for s, e in zip(cuts, ends)]
-        halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([*ids, np.empty(0, np.int64)])), pa.array(starts, pa.int32()),
-             pa.array(lengths, pa.int32()), pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy())],
-            names=["id", "start", "length", "high", "low"],
-        )
+def shortest_runs(data: bytes, min_bytes: int) -> list[tuple[int, int]]:
+    """(start, end) of the shortest run of whole chunks with ``min_bytes`` or more from
+    each chunk on, and up to each chunk. They cover any longer run of chunks to both ends."""
+    starts = np.array(chunk_starts(data), np.int64)
+    ends = np.append(starts[1:], len(data))[: len(starts)]
+    last = np.searchsorted(ends, starts + min_bytes)
+    first = np.searchsorted(starts, ends - min_bytes, side="right") - 1
+    onward = zip(starts[last < len(ends)].tolist(), ends[last[last < len(ends)]].tolist())
+    return sorted({*onward, *zip(starts[first[first >= 0]].tolist(), ends[first >= 0].tolist())})
+
+
+def _runs(min_bytes: int):
+    def cut(batches):
+        for batch in batches:
+            ids, starts, lengths, digests = [], [], [], []
+            for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
+                data = (text.as_py() or "").encode("utf-8", "surrogatepass")
+                runs = shortest_runs(data, min_bytes)
+                ids += [doc_id] * len(runs)
+                starts += [s for s, _ in runs]
+                lengths += [e - s for s, e in runs]
+                digests += [hashlib.blake2b(data[s:e], digest_size=16).digest() for s, e in runs]
+            halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(lengths, pa.int32()),
+                 pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy())],
+                names=["id", "start", "length", "high", "low"],
+            )
+
+    return cut
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 120) -> DataFrame:
     """Passages of at least ``min_bytes`` that a document shares with one of smaller id.
 
-    Returns ``(id, start, length, first_id)`` in UTF-8 bytes; ``first_id`` is the
-    smallest id that holds the passage's first chunk and keeps it. A passage is a run
-    of repeated chunks, so up to a chunk at either end of what is shared may be left
-    out. Repeats inside one document, NULL and empty texts and rows with a NULL id give
+    Returns ``(id, start, length, first_id)`` in UTF-8 bytes. Every byte of a passage
+    lies in ``min_bytes`` or more that one earlier document holds in one piece; where
+    such pieces meet or overlap they are one passage, and ``first_id`` is the smallest
+    id that holds its first piece. Up to a chunk at either end of what is shared may be
+    left out. Repeats inside one document, NULL and empty texts and rows with a NULL id give
     no passage. Ids should be unique; rows that share an id never repeat each other.
     """
     ship_package(docs.sparkSession)
-    chunks = (
+    runs = (
         docs.where(F.col(id_col).isNotNull())
         .select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-        .mapInArrow(_chunks, "id long, start int, length int, high long, low long")
+        .mapInArrow(_runs(min_bytes), "id long, start int, length int, high long, low long")
     )
     shared = stored(
-        chunks.groupBy("high", "low").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-        .where("first_id <> last_id").select("high", "low", "first_id"), "shared-chunks",
+        runs.groupBy("high", "low").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+        .where("first_id <> last_id").select("high", "low", "first_id"), "shared-runs",
     )
-    repeats = chunks.join(shared.hint("merge"), ["high", "low"]).where("id > first_id").select("id", "start", "length", "first_id")
+    repeats = runs.join(shared.hint("merge"), ["high", "low"]).where("id > first_id").select("id", "start", "length", "first_id")
     by_place = W.partitionBy("id").orderBy("start")
-    before = F.lag(F.col("start") + F.col("length")).over(by_place)
-    runs = (
-        repeats.dropDuplicates(["id", "start"]).withColumn("opens", (F.coalesce(before, F.lit(-1)) != F.col("start")).cast("int"))
-        .withColumn("run", F.sum("opens").over(by_place))
-        .groupBy("id", "run").agg(F.min("start").alias("start"), F.sum("length").cast("int").alias("length"),
-                                  F.min_by("first_id", "start").alias("first_id"))
+    end = F.col("start") + F.col("length")
+    before = F.max(end).over(by_place.rowsBetween(W.unboundedPreceding, -1))
+    return (
+        repeats.withColumn("opens", (F.coalesce(before, F.lit(-1)) < F.col("start")).cast("int"))
+        .withColumn("passage", F.sum("opens").over(by_place))
+        .groupBy("id", "passage").agg(F.min("start").alias("start"), (F.max(end) - F.min("start")).alias("length"),
+                                      F.min(F.struct("start", "first_id"))["first_id"].alias("first_id"))
+        .select("id", "start", "length", "first_id")
     )
-    return runs.where(F.col("length") >= min_bytes).select("id", "start", "length", "first_id")
 
 
 @F.udf(StringType(), useArrow=True)

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from barcast.llm import piece_lattice
-from barcast.llm.chunk_dedup import repeated_passages, without_repeats
+from barcast.llm.chunk_dedup import chunk_starts, repeated_passages, without_repeats
 from barcast.llm.kd_shards import kd_shards
 from barcast.llm.merkle import fingerprint_edits
 from barcast.llm.minhash_links import near_duplicates, one_per_group
@@ -70,6 +70,19 @@ def test_shared_passages_go_and_the_first_stays(docs, texts):
     assert len(cut) == len(texts) and cut[12] == texts[4] and len(cut[15]) < len(texts[5]) - 200
 
 
+def test_phrases_of_several_documents_are_no_passage(spark):
+    text = _sentence(random.Random(8), 400)
+    cuts = chunk_starts(text.encode())
+    chunks = [text[a:b] for a, b in zip(cuts, cuts[1:])]
+    phrases, fill = chunks[:12], chunks[12:]
+    apart = [fill[2 * i] + p + fill[2 * i + 1] for i, p in enumerate(phrases[: len(fill) // 2])]
+    mixed = "".join(phrases[: len(apart)])
+    assert len(mixed) > 240
+    rows = spark.createDataFrame(list(enumerate([*apart, mixed, fill[-1] + mixed + fill[-2]])), "doc_id long, text string")
+    found = [tuple(r) for r in repeated_passages(rows).collect()]
+    assert found == [(len(apart) + 1, len(fill[-1]), len(mixed), len(apart))]
+
+
 def test_fingerprints_of_edited_texts(docs, texts):
     rows = {r["id"]: r for r in fingerprint_edits(docs).collect()}
     plain = [t or "" for t in texts]
