@@ -25,15 +25,15 @@ def _fits(rule: str) -> Column:
 
 def judged_urls(
     pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url",
-    min_support: float = 0.01, min_confidence: float = 0.8, most_rules: int = 10_000,
+    min_support: float = 0.01, min_confidence: float = 0.8,
 ) -> DataFrame:
     """``(id, host, path, rule, verdict)`` for every page.
 
     ``rules`` maps ``host/path`` prefixes to ``allow`` or ``block``; the longest that
     fits decides. URLs decided so are the labels from which FP-growth mines
-    combinations of host and path tokens; at most ``most_rules`` of them, the surest
-    first, judge the other URLs through an index from token to rule. Where none
-    matches, a URL is allowed. NULL and malformed URLs have an empty host and path.
+    combinations of host and path tokens; they judge the other URLs through an index
+    from token to rule, the surest that matches first. Where none matches, a URL is
+    allowed. NULL and malformed URLs have an empty host and path.
     """
     host, path = host_and_path(F.col(url_col))
     parsed = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
@@ -47,14 +47,13 @@ def judged_urls(
     known = stored(
         mined.select("antecedent", F.col("consequent")[0].alias("then"), "confidence", "support")
         .where("then LIKE '=%' AND NOT exists(antecedent, t -> t LIKE '=%')")
-        .orderBy(F.desc("confidence"), F.desc("support"), "antecedent").limit(most_rules)
         .withColumn("number", F.xxhash64("antecedent", "then")), "url-rules",
     )
     index = known.select("number", "confidence", "support", "then", F.size("antecedent").alias("needs"), F.explode("antecedent").alias("token"))
     # Judge each combination of tokens once, however many URLs have it.
     sets = urls.where("stated IS NULL").select("tokens").distinct().withColumn("token", F.explode("tokens"))
     judged = (
-        sets.join(F.broadcast(index), "token").groupBy("tokens", "number", "needs", "confidence", "support", "then").count()
+        sets.join(index, "token").groupBy("tokens", "number", "needs", "confidence", "support", "then").count()
         .where("count = needs").groupBy("tokens")
         .agg(F.max_by("then", F.struct("confidence", "needs", "support", "then")).alias("then"))
     )

@@ -182,6 +182,14 @@ def test_url_rules(spark):
     assert rows[3] == rows[4] == ("", "", None, "allow") and rows[5][:3] == ("b.net", "", None)
 
 
+def test_rare_url_rules_hold_beside_many_frequent_ones(spark):
+    long_path = "/".join("abcdefghijkl")  # 16,383 combinations of tokens, all of them sure
+    urls = [f"http://site.com/{long_path}"] * 90 + ["http://other.net/es/bad"] * 10 + ["http://other.net/fr/bad"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = {r["id"]: r["verdict"] for r in judged_urls(pages, {"com/": "allow", "net/es/": "block"}).collect()}
+    assert rows[0] == "allow" and rows[90] == rows[100] == "block"
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(60, 16))
