@@ -20,6 +20,7 @@ from barcast.llm.packing import packed
 from barcast.llm.piece_lattice import encoded
 from barcast.llm.pseudonyms import pseudonymised
 from barcast.llm.quality_rules import fit_quality_rules
+from barcast.llm.suffix_levels import without_repeated_strings
 from barcast.llm.url_rules import judged_urls
 from barcast.llm.vector_links import vector_links
 
@@ -74,6 +75,16 @@ def find_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), "start", "length", F.col("first_id").alias("first_doc_id"))
 
 
+def cut_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents without strings of 200 bytes that start twice in the corpus, as sizes and a digest."""
+    found = without_repeated_strings(table(spark, base_dir, "documents"), size=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["length"])
+    return found.select(
+        F.col("id").alias("doc_id"), F.octet_length("text").cast("long").alias("n_bytes"), removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def mask_private_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents, with personal data and secrets replaced by pseudonyms."""
     return pseudonymised(table(spark, base_dir, "documents"), pseudonym_key(spark))
