@@ -115,3 +115,31 @@ def fill_gaps(current: DataFrame, cols=(*PRICE_COLS, "volume")) -> DataFrame:
     before = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = [F.coalesce(F.last(c, True).over(before), next_non_null(c)).alias(c) for c in cols]
     return current.select("ticker", "date", *filled)
+
+
+def missing_ranges(tickers: DataFrame, current: DataFrame, as_of: str, months: int = 120) -> DataFrame:
+    """``(ticker, start_date, end_date, n_days)``: runs of trading days without a usable close.
+
+    An exchange trades on the weekdays on which one of its tickers has a close. Its days in
+    the ``months`` before ``as_of`` are one short array per exchange, so tickers without any
+    bar cost no more than others. ``end_date`` is exclusive.
+    """
+    end = F.to_date(F.lit(as_of))
+    closes = current.where(
+        F.col("close").isNotNull() & (F.col("date") >= F.add_months(end, -months)) & (F.col("date") < end)
+    ).select("ticker", "date")
+    open_days = (
+        closes.where(F.weekday("date") < 5).join(tickers.select("ticker", "exchange"), "ticker")
+        .select("exchange", "date").distinct()
+        .groupBy("exchange").agg(F.array_sort(F.collect_list("date")).alias("days"))
+    )
+    due = (
+        tickers.join(open_days, "exchange")
+        .select("ticker", "listed_on", "delisted_on", F.posexplode("days").alias("day", "date"))
+        .where((F.col("date") >= F.col("listed_on")) & (F.col("delisted_on").isNull() | (F.col("date") < F.col("delisted_on"))))
+    )
+    missing = due.join(closes, ["ticker", "date"], "left_anti")
+    first = F.col("day") - F.row_number().over(series_window())  # equal for neighbouring trading days
+    return missing.select("ticker", "date", first.alias("_range")).groupBy("ticker", "_range").agg(
+        F.min("date").alias("start_date"), F.date_add(F.max("date"), 1).alias("end_date"), F.count("*").alias("n_days")
+    ).drop("_range")

@@ -8,7 +8,6 @@ table is produced in one ``select`` so Spark plans a single sort per ticker.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,9 +43,11 @@ def merge_sentiment(current: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def merge_sentiment_versions(bars: DataFrame, daily: DataFrame) -> DataFrame:
+def merge_sentiment_versions(bars: DataFrame, daily: DataFrame, none: float | None = 0.0, stamp: bool = False) -> DataFrame:
     """Current bars with their day's mean sentiment, from raw bar versions.
 
+    Days without a scored post get ``none``; with ``stamp``, each bar's ``fetched_at`` stays.
+
     Equivalent to ``merge_sentiment(current_bars(bars), daily)``. The daily rows are
     unioned into the raw versions and one aggregate per (ticker, date), combining
     map-side, both picks the latest version and carries the day's sentiment: no
@@ -61,11 +62,11 @@ def merge_sentiment_versions(bars: DataFrame, daily: DataFrame) -> DataFrame:
     d = daily.select("ticker", F.col("day").alias("date"), F.lit(None).cast(v.schema["_bar"].dataType).alias("_bar"),
                      F.lit(None).cast("timestamp").alias("_t"), F.col("sentiment").alias("_s"))
     per_day = v.unionByName(d).groupBy("ticker", "date").agg(
-        F.max_by("_bar", "_t").alias("_bar"), F.max("_s").alias("_s")
+        F.max_by("_bar", "_t").alias("_bar"), F.max("_s").alias("_s"), F.max("_t").alias("fetched_at")
     )
     return per_day.where(F.col("_bar").isNotNull()).select(
         "ticker", "date", *[nan_to_null(F.col(f"_bar.{c}")).alias(c) for c in PRICE_COLS], F.col("_bar.volume").alias("volume"),
-        F.coalesce(F.col("_s"), F.lit(0.0)).alias("sentiment"),
+        F.coalesce(F.col("_s"), F.lit(none).cast("double")).alias("sentiment"), *(["fetched_at"] if stamp else []),
     )
 
 
@@ -113,15 +114,19 @@ def with_features(merged: DataFrame) -> DataFrame:
     )
 
 
+def is_complete(cols=COMPLETE_COLS) -> Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def complete_rows(featured: DataFrame) -> DataFrame:
     """Rows whose prices, volume, sentiment and features are all present.
 
     ``adj_close`` is not tested: whole tickers lack it.
     """
-    cond = F.lit(True)
-    for c in COMPLETE_COLS:
-        cond = cond & F.col(c).isNotNull()
-    return featured.where(cond)
+    return featured.where(is_complete())
 
 
 def training_table(merged: DataFrame) -> DataFrame:
@@ -148,15 +153,15 @@ def carried_close(w=None) -> Column:
     return F.last("close", True).over(w.rowsBetween(Window.unboundedPreceding, 0))
 
 
+def _relative_change(x: Column, prev: Column) -> Column:
+    return F.when(prev.isNull() | x.isNull() | (prev == 0), F.lit(0.0)).otherwise(x / prev - 1)
+
+
 def pct_change(current: DataFrame) -> DataFrame:
     """``x / x_prev - 1`` over carried closes; 0.0 on the first row, NULLs or a zero base."""
     w = series_window()
     x = current.select("ticker", "date", carried_close(w).alias("_x"))
-    prev = F.lag("_x", 1).over(w)
-    pct = F.when(prev.isNull() | F.col("_x").isNull() | (prev == 0), F.lit(0.0)).otherwise(
-        F.col("_x") / prev - 1
-    )
-    return x.select("ticker", "date", pct.alias("pct_change"))
+    return x.select("ticker", "date", _relative_change(F.col("_x"), F.lag("_x", 1).over(w)).alias("pct_change"))
 
 
 def sma_backfilled(current: DataFrame, n: int = 5) -> DataFrame:
@@ -203,30 +208,45 @@ def rsi(current: DataFrame, n: int = 14) -> DataFrame:
     return x.select("ticker", "date", value.alias("rsi"))
 
 
-def _macd_group(fast: int, slow: int, signal: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date", kind="mergesort")
-        close = pdf["close"].astype("float64")
-        ema_f = close.ewm(alpha=2.0 / (fast + 1), adjust=False).mean()
-        ema_s = close.ewm(alpha=2.0 / (slow + 1), adjust=False).mean()
-        macd = ema_f - ema_s
-        sig = macd.ewm(alpha=2.0 / (signal + 1), adjust=False).mean()
-        return pd.DataFrame(
-            {"ticker": pdf["ticker"], "date": pdf["date"], "macd": macd, "signal": sig, "hist": macd - sig}
-        )
+def macd(current: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
+    """EMA(fast) - EMA(slow) with an EMA(signal) line, over bars with a close.
 
-    return run
+    Exponential averages are recursions, which no window frame expresses exactly, so
+    each ticker's closes, at most one a day, are folded in date order inside one array.
+    """
+    rows = current.where(F.col("close").isNotNull()).groupBy("ticker").agg(
+        F.array_sort(F.collect_list(F.struct("date", "close"))).alias("_bars")
+    )
 
+    def mean(last: Column, value: Column, n: int) -> Column:
+        return F.coalesce(last + (value - last) * (2.0 / (n + 1)), value)
+
+    def step(state: Column, bar: Column) -> Column:
+        f, s = mean(state["f"], bar["close"], fast), mean(state["s"], bar["close"], slow)
+        out = F.struct(bar["date"].alias("date"), (f - s).alias("macd"), mean(state["signal"], f - s, signal).alias("signal"))
+        return F.struct(f.alias("f"), s.alias("s"), out["signal"].alias("signal"), F.array_append(state["out"], out).alias("out"))
+
+    none = F.lit(None).cast("double")
+    start = F.struct(none.alias("f"), none.alias("s"), none.alias("signal"),
+                     F.array().cast("array<struct<date:date,macd:double,signal:double>>").alias("out"))
+    folded = rows.select("ticker", F.inline(F.aggregate("_bars", start, step, lambda state: state["out"])))
+    return folded.withColumn("hist", F.col("macd") - F.col("signal"))
 
-def macd(current: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
-    """EMA(fast) - EMA(slow) with an EMA(signal) line, over bars with a close.
 
-    Exponential averages are recursions, which no window frame expresses exactly,
-    so each ticker's closes are run through pandas' recursive EWM in one grouped
-    task. A group is one ticker's current bars, at most one row per day.
+def sentiment_return_lags(merged: DataFrame, lags: int = 5) -> DataFrame:
+    """Per ticker and lag 0 to ``lags``: the correlation of a day's sentiment with the return so many rows later.
+
+    ``merged`` holds current bars with NULL sentiment on days without a scored post; those form no
+    pair. NULL correlation when all sentiments or all returns of the pairs are equal; no row below two pairs.
     """
-    rows = current.where(F.col("close").isNotNull()).select("ticker", "date", "close")
-    return rows.groupBy("ticker").applyInPandas(
-        _macd_group(fast, slow, signal),
-        "ticker string, date date, macd double, signal double, hist double",
+    w = series_window()
+    carried = merged.select("ticker", "date", "sentiment", carried_close(w).alias("_x"))
+    returns = carried.select("ticker", "date", "sentiment", _relative_change(F.col("_x"), F.lag("_x", 1).over(w)).alias("_r"))
+    later = returns.select("ticker", "sentiment", F.array(*[F.lead("_r", k).over(w) for k in range(lags + 1)]).alias("_later"))
+    pairs = (
+        later.where("sentiment IS NOT NULL").select("ticker", "sentiment", F.posexplode("_later").alias("lag", "r"))
+        .where("r IS NOT NULL")
     )
+    varied = (F.min("sentiment") < F.max("sentiment")) & (F.min("r") < F.max("r"))
+    within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("sentiment", "r")))
+    return pairs.groupBy("ticker", "lag").agg(F.count("*").alias("n"), F.when(varied, within).alias("correlation")).where("n >= 2")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barcast.operators import reports as R
 from barcast.operators import sentiment as SN
 from barcast.plans import jobs as J
-from barcast.session import scratch_path
+from barcast.session import scratch_path, written
 from barcast.sources import export as EX
 from barcast.sources import price_store as PS
 from barcast.sources import scraped as SC
@@ -40,13 +40,15 @@ def ingest_post_files(spark, base_dir, out_dir: str | None = None):
     return valid
 
 
-def resolve_post_source(spark, base_dir, shared: str = "data/shared_tweets_processed.csv"):
+SHARED_POST_FILE = "data/shared_tweets_processed.csv"
+
+
+def post_sources(tickers: DataFrame, files: DataFrame, shared: str = SHARED_POST_FILE) -> DataFrame:
     """Per ticker: its own processed post file if usable, else the shared one, else none.
 
     A file is usable when its header has a Date column. The shared file's
     usability is one value, attached to every ticker without a join on a hot key.
     """
-    files = read_table(spark, base_dir, "csv_files")
     first = F.regexp_replace(F.substring_index("body", "\n", 1), "^\\ufeff|\r$", "")
     name = lambda h: F.lower(F.trim(F.regexp_replace(h, '^\\s*"(.*)"\\s*$', "$1")))
     usable = files.select(
@@ -55,7 +57,7 @@ def resolve_post_source(spark, base_dir, shared: str = "data/shared_tweets_proce
     ).where("ok")
     shared_ok = usable.where(F.col("file_name") == shared).select(F.count(F.lit(1)) > 0).scalar()
     own = usable.select(F.col("file_name").alias("_own"))
-    t = read_table(spark, base_dir, "tickers").select("ticker")
+    t = tickers.select("ticker")
     j = t.join(own, F.concat(F.lit("data/"), t["ticker"], F.lit("_tweets_processed.csv")) == own["_own"], "left")
     j = j.withColumn("_shared", shared_ok)
     file_name = F.when(F.col("_own").isNotNull(), F.col("_own")).when(F.col("_shared"), F.lit(shared))
@@ -63,6 +65,31 @@ def resolve_post_source(spark, base_dir, shared: str = "data/shared_tweets_proce
     return j.select("ticker", file_name.alias("file_name"), source.alias("source"))
 
 
+def resolve_post_source(spark, base_dir, shared: str = SHARED_POST_FILE):
+    return post_sources(read_table(spark, base_dir, "tickers"), read_table(spark, base_dir, "csv_files"), shared)
+
+
+def sentiment_report_job(spark, base_dir, start: str | None = None, end: str | None = None, out_dir: str | None = None):
+    """The answer to a sentiment request for every ticker, from its processed post file or the shared one.
+
+    Responses are written as one JSON file per ticker; those from the files that scoring
+    writes now are written beside them.
+    """
+    out = out_dir or scratch_path(spark, "sentiment-report")
+    tickers, files = read_table(spark, base_dir, "tickers"), read_table(spark, base_dir, "csv_files")
+
+    def answer(post_files: DataFrame, folder: str) -> DataFrame:
+        records = UP.all_post_records(post_files)
+        report = written(R.sentiment_responses(post_sources(tickers, post_files), records, start, end), "sentiment-responses")
+        write_responses(report, f"{out}/{folder}")
+        return report
+
+    report = answer(files, "responses")
+    score_post_file_job(spark, base_dir, out_dir=f"{out}/scored")
+    answer(UP.read_post_files(spark, f"{out}/scored/data/*_tweets_processed.csv"), "scored-responses")
+    return report
+
+
 def bars_csv_roundtrip(spark, base_dir, out_dir: str | None = None):
     """Export current bars to data/{TICKER}_history.csv and read the files back."""
     out = out_dir or scratch_path(spark, "bars-csv")
@@ -124,8 +151,7 @@ def fetch_history_job(spark, base_dir, as_of: str = "2024-12-31", tickers: list[
 def score_post_file_job(spark, base_dir, method: str = "compound", out_dir: str | None = None):
     """Score every record of each uploaded post file and write processed files back."""
     files = read_table(spark, base_dir, "csv_files")
-    parsed = UP.parse_post_records(UP.post_file_records(files)).where(F.col("reject").isNull())
-    scored = SN.with_scores(parsed, read_table(spark, base_dir, "lexicon"), method).cache()
+    scored = written(SN.with_scores(UP.all_post_records(files), read_table(spark, base_dir, "lexicon"), method), "scored-records")
     out = out_dir or scratch_path(spark, "processed-posts")
     name = F.concat(F.coalesce(F.col("ticker"), F.lit("shared")), F.lit("_tweets_processed.csv"))
     export = scored.select(name.alias("_file"), "record_no", F.col("date_text"), "username", "content", "sentiment")
@@ -134,22 +160,25 @@ def score_post_file_job(spark, base_dir, method: str = "compound", out_dir: str
 
 
 def upsert_price_files(spark, base_dir, table_dir: str | None = None):
-    """Merge stored bar versions with bars parsed from uploaded files; latest stamp wins."""
-    bars = read_table(spark, base_dir, "bars")
-    valid, quarantine = UP.ingest_price_files(read_table(spark, base_dir, "csv_files"))
-    merged = PS.merge_price_versions(bars, valid.where(F.col("ticker").isNotNull()))
+    """The price table after upserts of the fetched bars and of the bars in uploaded files; latest stamp wins.
+
+    Rejected lines are written beside it.
+    """
     table_dir = table_dir or scratch_path(spark, "price-table")
-    PS.write_snapshot(merged, table_dir)
-    quarantine.write.mode("overwrite").parquet(f"{table_dir}/_quarantine")
-    return merged
+    valid, quarantine = UP.ingest_price_files(read_table(spark, base_dir, "csv_files"))
+    PS.upsert_prices(spark, table_dir, PS.price_versions(bars=read_table(spark, base_dir, "bars")))
+    PS.upsert_prices(spark, table_dir, PS.price_versions(file_rows=valid.where(F.col("ticker").isNotNull())))
+    quarantine.write.mode("overwrite").parquet(f"{table_dir}-quarantine")
+    return PS.read_prices(spark, table_dir)
 
 
 def parse_scraped_lines(spark, base_dir, out_dir: str | None = None):
     lines = read_table(spark, base_dir, "post_lines")
     out = out_dir or scratch_path(spark, "scraped-posts")
     SC.skipped_line_counts(lines).write.mode("overwrite").parquet(f"{out}/skipped")
-    SC.parse_scraped_lines(lines).write.mode("overwrite").parquet(f"{out}/posts")
-    return SC.parse_scraped_lines(lines)
+    posts = SC.parse_scraped_lines(lines)
+    posts.write.mode("overwrite").parquet(f"{out}/posts")
+    return spark.read.schema(posts.schema).parquet(f"{out}/posts")
 
 
 def parse_post_dates(spark, base_dir):

@@ -11,15 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.functions.columns import utc_midnight
+from barcast.functions.columns import parse_instant, utc_midnight
 from barcast.operators import bars as B
 from barcast.operators import features as FT
 from barcast.operators import forecast as FC
 from barcast.operators import posts as P
+from barcast.operators import refresh as RF
 from barcast.operators import reports as R
 from barcast.operators import sentiment as SN
 from barcast.operators import sequences as SQ
-from barcast.session import scratch_path
+from barcast.session import scratch_path, written
+from barcast.sources.parts import read_parts, table_exists, write_parts
 from barcast.sources.tables import read_table
 
 # --- shared building blocks ---------------------------------------------------
@@ -29,23 +31,34 @@ def current(spark: SparkSession, base_dir: str) -> DataFrame:
     return B.current_bars(read_table(spark, base_dir, "bars"))
 
 
-def merged(spark: SparkSession, base_dir: str) -> DataFrame:
+def bars_and_posts(spark: SparkSession, base_dir: str, before: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both tables, or what they held of the days before a date."""
+    bars, posts = read_table(spark, base_dir, "bars"), read_table(spark, base_dir, "posts")
+    if before is None:
+        return bars, posts
+    day = F.to_date(F.lit(before))
+    return bars.where(F.col("date") < day), posts.where(F.col("ts") < utc_midnight(day))
+
+
+def merged(spark: SparkSession, base_dir: str, before: str | None = None) -> DataFrame:
     """Current bars with daily mean sentiment (0.0 without posts), bars shuffled once."""
-    posts = read_table(spark, base_dir, "posts")
-    return FT.merge_sentiment_versions(read_table(spark, base_dir, "bars"), P.daily_sentiment(posts))
+    bars, posts = bars_and_posts(spark, base_dir, before)
+    return FT.merge_sentiment_versions(bars, P.daily_sentiment(posts))
 
 
-def training(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FT.training_table(merged(spark, base_dir))
+def training(spark: SparkSession, base_dir: str, before: str | None = None) -> DataFrame:
+    return FT.training_table(merged(spark, base_dir, before))
 
 
-def seq_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return SQ.sequence_features(merged(spark, base_dir))
+def seq_features(spark: SparkSession, base_dir: str, before: str | None = None) -> DataFrame:
+    return SQ.sequence_features(merged(spark, base_dir, before))
 
 
-def scaled_samples(spark: SparkSession, base_dir: str, seq_len: int = SQ.SEQ_LEN) -> tuple[DataFrame, DataFrame]:
+def scaled_samples(
+    spark: SparkSession, base_dir: str, seq_len: int = SQ.SEQ_LEN, before: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """(samples with split, wide scaler stats) for LSTM training."""
-    feats = seq_features(spark, base_dir)
+    feats = seq_features(spark, base_dir, before)
     stats = SQ.scaler_stats(feats)
     return SQ.chronological_split(SQ.sequences(feats, seq_len)), stats
 
@@ -155,6 +168,36 @@ def lagged_sentiment(spark, base_dir):
     return FT.lagged_sentiment(merged(spark, base_dir))
 
 
+def sentiment_return_lags(spark, base_dir, lags: int = 5):
+    """How strongly a day's sentiment goes with the returns of that day and the next trading rows."""
+    bars, posts = bars_and_posts(spark, base_dir)
+    return FT.sentiment_return_lags(FT.merge_sentiment_versions(bars, P.daily_sentiment(posts), none=None), lags)
+
+
+def refresh_training_table_job(spark, base_dir, since: str = "2024-12-01", table_dir: str | None = None):
+    """Bring the stored training table up to date with bars fetched from ``since`` on; returns what this changes.
+
+    Without a table in ``table_dir``, the one that bars fetched before ``since`` give is stored
+    first. Parts of the table that no change falls into are neither read nor written.
+    """
+    folder = table_dir or scratch_path(spark, "training-table")
+    bars, posts = bars_and_posts(spark, base_dir)
+    daily = P.daily_sentiment(posts)
+    if not table_exists(spark, folder):
+        known = bars.where(F.col("fetched_at") < parse_instant(F.lit(since)))
+        write_parts(FT.training_table(FT.merge_sentiment_versions(known, daily)), folder)
+    reached = written(RF.reached_rows(bars, daily, since), "reached-rows")
+    stored = read_parts(spark, folder, RF.TRAINING_SCHEMA, reached)
+    changes = written(RF.table_changes(stored, reached), "table-changes")
+    if not changes.isEmpty():
+        write_parts(written(RF.with_changes(read_parts(spark, folder, RF.TRAINING_SCHEMA, changes), changes), "refreshed-parts"), folder)
+    return changes.select("ticker", "date", "change", "label")
+
+
+def stored_training_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_parts(spark, table_dir, RF.TRAINING_SCHEMA).where(F.col("label").isNotNull())
+
+
 def join_posts(spark, base_dir):
     """Each bar with the posts stamped exactly at its midnight UTC (one row per post)."""
     cur = current(spark, base_dir).select("ticker", "date", "close")
@@ -242,8 +285,6 @@ def latest_sequence(spark, base_dir, seq_len: int = SQ.SEQ_LEN):
     return SQ.latest_sequence(seq_features(spark, base_dir), seq_len)
 
 
-
-
 # --- forecasts and reports -----------------------------------------------------
 
 
@@ -251,8 +292,6 @@ def forecast_calendar(spark, base_dir, days: int = 30):
     return FC.forecast_calendar(last_date(spark, base_dir), days)
 
 
-
-
 LINEAR_WEIGHTS = {
     "close_roll_mean_3": 0.5, "close_lag_1": 0.3, "close_roll_mean_14": 0.2,
     "close_roll_std_7": 0.05, "sentiment": 1.0,
@@ -265,22 +304,24 @@ def recursive_linear_forecast(spark, base_dir, days: int = 30):
     return FC.recursive_forecast_expr(state, FC.linear_score(LINEAR_WEIGHTS), days)
 
 
-
-
-
-
-
-
 def sentiment_api(spark, base_dir, ticker: str | None = None, start: str | None = None, end: str | None = None):
     return R.sentiment_api(read_table(spark, base_dir, "posts"), ticker, start, end)
 
 
-
-
 def regression_metrics(spark, base_dir):
     return R.persistence_metrics(training(spark, base_dir))
 
 
+def rank_forecasts_job(spark, base_dir):
+    """Listed tickers by the price change that their newest saved forecast expects."""
+    return R.ranked_forecasts(read_table(spark, base_dir, "tickers"), current(spark, base_dir), read_table(spark, base_dir, "forecasts"))
+
+
+def refetch_plan_job(spark, base_dir, as_of: str = "2024-12-31"):
+    """Date ranges to download again, where a ticker has no usable close on a trading day of its exchange."""
+    return B.missing_ranges(read_table(spark, base_dir, "tickers"), fetch_history(spark, base_dir, as_of), as_of)
+
+
 # --- history extraction --------------------------------------------------------
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barcast.operators import features as FT
 from barcast.operators import forecast as FC
 from barcast.operators import posts as P
+from barcast.operators import refresh as RF
 from barcast.operators import reports as R
 from barcast.operators import sentiment as SN
 from barcast.operators import sequences as SQ
@@ -20,7 +21,7 @@ from barcast.plans import file_jobs as FJ
 from barcast.plans import forest as FO
 from barcast.plans import jobs as J
 from barcast.plans import lstm as LS
-from barcast.session import scratch_path
+from barcast.session import scratch_path, written
 from barcast.sources import export as EX
 from barcast.sources import scraped as SC
 from barcast.sources.tables import read_table
@@ -54,25 +55,30 @@ def _version(spark: SparkSession, base_dir: str) -> tuple:
 # --- forest ----------------------------------------------------------------------
 
 
-def saved_forest(spark: SparkSession, base_dir: str, settings: FO.ForestSettings = FO.ForestSettings()) -> str:
-    """Path of the forest fitted on the training table; fits and saves it once."""
-    key = ("forest", base_dir, _version(spark, base_dir), settings)
+def saved_forest(spark: SparkSession, base_dir: str, settings: FO.ForestSettings = FO.ForestSettings(), before: str | None = None) -> str:
+    """Folder of the forest fitted on the training table (or on what it was before a date), with the
+    training rows themselves; fits and saves it once."""
+    key = ("forest", base_dir, _version(spark, base_dir), settings, before)
     path = _cached(spark, key)
     if path:
         return path
-    training = J.training(spark, base_dir)
-    model = FO.fit_forest(training, settings)
     path = scratch_path(spark, "forest-model")
-    FO.save_model(model, f"{path}/model")
-    training.groupBy("ticker").agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{path}/rows_per_ticker")
+    J.training(spark, base_dir, before).write.parquet(f"{path}/training")
+    training = _training_rows(spark, path)
+    FO.save_model(FO.fit_forest(training, settings), f"{path}/model")
+    training.groupBy("ticker").agg(F.count(F.lit(1)).alias("rows")).write.parquet(f"{path}/rows_per_ticker")
     _remember(spark, key, path)
     return path
 
 
+def _training_rows(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(RF.TRAINING_SCHEMA).parquet(f"{path}/training")
+
+
 def train_forest_job(spark, base_dir, settings: FO.ForestSettings = FO.ForestSettings()):
     """In-sample predictions of the saved forest for every training row."""
-    model = FO.load_model(f"{saved_forest(spark, base_dir, settings)}/model")
-    return FO.predict(model, J.training(spark, base_dir))
+    path = saved_forest(spark, base_dir, settings)
+    return FO.predict(FO.load_model(f"{path}/model"), _training_rows(spark, path))
 
 
 def forest_model_roundtrip(spark, base_dir, settings: FO.ForestSettings = FO.ForestSettings()):
@@ -97,40 +103,82 @@ def score_forest(spark, base_dir, settings: FO.ForestSettings = FO.ForestSetting
     return FO.predict(model, latest, keep=("ticker", "date"))
 
 
-def forecast_forest_job(spark, base_dir, days: int = 30, out_dir: str | None = None,
-                        settings: FO.ForestSettings = FO.ForestSettings()):
-    """30-day recursive forecast per ticker with the saved forest, reloaded in a new session."""
-    path = saved_forest(spark, base_dir, settings)
-    fresh = spark.newSession()
-    model = FO.load_model(f"{path}/model")
-    m = J.merged(fresh, base_dir)
-    state = FC.forecast_state(m, FT.training_table(m))
-    preds = FO.recursive_forest_forecast(model, state, days)
-    out = out_dir or scratch_path(spark, "forest-forecast")
-    preds.write.mode("overwrite").parquet(f"{out}/forecasts")
-    result = fresh.read.parquet(f"{out}/forecasts")
+def forest_forecast(spark, base_dir, days: int, settings: FO.ForestSettings, before: str | None = None) -> DataFrame:
+    """Recursive forecasts of the saved forest, from the bars before a date or from all."""
+    path = saved_forest(spark, base_dir, settings, before)
+    state = FC.forecast_state(J.merged(spark, base_dir, before), _training_rows(spark, path))
+    return FO.recursive_forest_forecast(FO.load_model(f"{path}/model"), state, days)
+
+
+def saved_forest_forecast(spark, base_dir, days: int = 30, settings: FO.ForestSettings = FO.ForestSettings()) -> str:
+    """Folder of the forest's forecasts and their CSV files; made once while the tables stay the same."""
+    key = ("forest-forecast", base_dir, _version(spark, base_dir), settings, days)
+    path = _cached(spark, key)
+    if not path:
+        path = scratch_path(spark, "forest-forecast")
+        _save_forecasts(forest_forecast(spark, base_dir, days, settings), path)
+        _remember(spark, key, path)
+    return path
+
+
+def _save_forecasts(forecasts: DataFrame, out: str) -> DataFrame:
+    spark = forecasts.sparkSession
+    forecasts.write.mode("overwrite").parquet(f"{out}/forecasts")
+    result = spark.read.schema(forecasts.schema).parquet(f"{out}/forecasts")
     EX.write_per_key_csv(result, out, "predictions_{}.csv", EX.FORECAST_CSV_COLUMNS)
     return result
 
 
+def forecast_forest_job(spark, base_dir, days: int = 30, out_dir: str | None = None,
+                        settings: FO.ForestSettings = FO.ForestSettings()):
+    """30-day recursive forecast per ticker with the saved forest, as a table and one CSV file per ticker."""
+    if out_dir:
+        return _save_forecasts(forest_forecast(spark, base_dir, days, settings), out_dir)
+    return spark.read.parquet(f"{saved_forest_forecast(spark, base_dir, days, settings)}/forecasts")
+
+
 def forecast_report_job(spark, base_dir, start: str | None = None, end: str | None = None, out_dir: str | None = None,
                         days: int = 30, settings: FO.ForestSettings = FO.ForestSettings()):
     """The answer to a forecast request for every ticker, from the stored forecast files.
 
-    Responses are written as one JSON file per ticker; those from files that the forest
-    forecast saves now are written beside them.
+    Responses are written as one JSON file per ticker; those from the files that the forest
+    forecast saved are written beside them.
     """
     out = out_dir or scratch_path(spark, "forecast-report")
     tickers = read_table(spark, base_dir, "tickers")
     report = R.forecast_report(tickers, read_table(spark, base_dir, "forecasts"), start, end)
     FJ.write_responses(report, f"{out}/responses")
-    forecast_forest_job(spark, base_dir, days, f"{out}/forest", settings)
-    FJ.write_responses(R.forecast_report(tickers, FJ.saved_files(spark, f"{out}/forest"), start, end), f"{out}/forest-responses")
+    saved = FJ.saved_files(spark, saved_forest_forecast(spark, base_dir, days, settings))
+    FJ.write_responses(R.forecast_report(tickers, saved, start, end), f"{out}/forest-responses")
     return report
 
 
+def backtest_forecasts_job(spark, base_dir, cutoff: str = "2024-12-01", days: int = 30, out_dir: str | None = None,
+                           forest: FO.ForestSettings = FO.ForestSettings(), lstm: LS.LstmSettings = LS.LstmSettings()):
+    """Errors of the forecasts that each method would have made at a past date, and each ticker's best method.
+
+    Models learn from and forecast on the tables as they were known for the days before
+    ``cutoff``. The compared pairs and the tickers that a method skips are written.
+    """
+    out = out_dir or scratch_path(spark, "backtest")
+    known = J.current(spark, base_dir).where(F.col("date") < F.to_date(F.lit(cutoff)))
+    methods = {
+        "forest": forest_forecast(spark, base_dir, days, forest, cutoff),
+        "last_close": FC.flat_forecast(known, days),
+        "lstm": lstm_forecast(spark, base_dir, days, lstm, cutoff),
+    }
+    for name, rows in methods.items():
+        rows.select("ticker", "date", "predicted_close").write.mode("overwrite").parquet(f"{out}/forecasts/method={name}")
+    forecasts = spark.read.schema("ticker string, date date, predicted_close double, method string").parquet(f"{out}/forecasts")
+    every = known.select("ticker").distinct().select("ticker", F.explode(F.lit(sorted(methods))).alias("method"))
+    every.join(forecasts, ["ticker", "method"], "left_anti").write.mode("overwrite").parquet(f"{out}/skipped")
+    pairs = R.compared_forecasts(forecasts, J.current(spark, base_dir))
+    pairs.write.mode("overwrite").parquet(f"{out}/pairs")
+    return R.method_errors(spark.read.schema(pairs.schema).parquet(f"{out}/pairs"))
+
+
 def walk_forward_forest(spark, base_dir, settings: FO.ForestSettings = FO.ForestSettings()):
-    training = J.training(spark, base_dir).cache()
+    training = written(J.training(spark, base_dir), "training-rows")
     return FO.walk_forward(training, SQ.expanding_folds(training), settings)
 
 
@@ -138,6 +186,24 @@ def cutoff_holdout(spark, base_dir, cutoff: str = "2024-01-01", settings: FO.For
     return FO.cutoff_holdout(J.training(spark, base_dir), cutoff, settings)
 
 
+def choose_regressor_job(spark, base_dir, settings: FO.ForestSettings = FO.ForestSettings(), max_iter: int = 50, out_dir: str | None = None):
+    """Compare forest and boosted trees, with all or the strongest features, on time-ordered folds.
+
+    The errors per fold are written; the best candidate is fitted anew on all rows and saved
+    with its features.
+    """
+    out = out_dir or scratch_path(spark, "regressor-choice")
+    training = written(J.training(spark, base_dir), "training-rows")
+    errors = FO.fold_errors(training, SQ.expanding_folds(training), settings, max_iter)
+    errors.write.mode("overwrite").parquet(f"{out}/fold-errors")
+    result = written(FO.compared_regressors(spark.read.parquet(f"{out}/fold-errors")), "regressors")
+    best = result.where("chosen").first()
+    if best:
+        cols = tuple(r["feature"] for r in FO.select_features(training, best["k"]).where("selected").collect())
+        FO.save_model(FO.fit_regressor(best["regressor"], training, cols, settings, max_iter), f"{out}/model")
+    return result
+
+
 def fit_boosted_trees(spark, base_dir, max_iter: int = 50, max_depth: int = 5):
     training = J.training(spark, base_dir)
     model = FO.fit_boosted_trees(training, max_iter=max_iter, max_depth=max_depth)
@@ -153,13 +219,13 @@ def select_features(spark, base_dir, k: int = 6):
 # --- LSTM ------------------------------------------------------------------------
 
 
-def saved_lstm(spark: SparkSession, base_dir: str, settings: LS.LstmSettings = LS.LstmSettings()) -> str:
-    """Path of the per-ticker model table; trains and saves it once."""
-    key = ("lstm", base_dir, _version(spark, base_dir), settings)
+def saved_lstm(spark: SparkSession, base_dir: str, settings: LS.LstmSettings = LS.LstmSettings(), before: str | None = None) -> str:
+    """Path of the per-ticker model table, learned from all bars or those before a date; trains and saves it once."""
+    key = ("lstm", base_dir, _version(spark, base_dir), settings, before)
     path = _cached(spark, key)
     if path:
         return path
-    samples, stats = J.scaled_samples(spark, base_dir, settings.seq_len)
+    samples, stats = J.scaled_samples(spark, base_dir, settings.seq_len, before)
     models = LS.train_lstm(samples, stats, settings)
     path = scratch_path(spark, "lstm-models")
     LS.save_models(models, path)
@@ -219,16 +285,16 @@ def score_lstm(spark, base_dir, settings: LS.LstmSettings = LS.LstmSettings()):
     return LS.score_lstm(lstm_models(spark, base_dir, settings), latest)
 
 
+def lstm_forecast(spark, base_dir, days: int, settings: LS.LstmSettings, before: str | None = None) -> DataFrame:
+    """Recursive forecasts of the saved models, from the bars before a date or from all."""
+    models = LS.load_models(spark, saved_lstm(spark, base_dir, settings, before))
+    latest = SQ.latest_sequence(J.seq_features(spark, base_dir, before), settings.seq_len)
+    return LS.forecast_lstm(models, latest, days)
+
+
 def forecast_lstm_job(spark, base_dir, days: int = 30, out_dir: str | None = None,
                       settings: LS.LstmSettings = LS.LstmSettings()):
-    path = saved_lstm(spark, base_dir, settings)
-    models = LS.load_models(spark, path)
-    latest = SQ.latest_sequence(J.seq_features(spark, base_dir), settings.seq_len)
-    out = out_dir or scratch_path(spark, "lstm-forecast")
-    LS.forecast_lstm(models, latest, days).write.mode("overwrite").parquet(f"{out}/forecasts")
-    result = spark.read.parquet(f"{out}/forecasts")
-    EX.write_per_key_csv(result, out, "predictions_{}.csv", EX.FORECAST_CSV_COLUMNS)
-    return result
+    return _save_forecasts(lstm_forecast(spark, base_dir, days, settings), out_dir or scratch_path(spark, "lstm-forecast"))
 
 
 # --- end-to-end run --------------------------------------------------------------
@@ -264,8 +330,4 @@ def ticker_forecast_run(spark, base_dir, as_of: str = "2024-12-31", days: int =
     LS.save_models(models, f"{out}/models")
     models = LS.load_models(spark, f"{out}/models", models.schema)
     latest = SQ.latest_sequence(feats, settings.seq_len)
-    forecasts = LS.forecast_lstm(models, latest, days)
-    forecasts.write.mode("overwrite").parquet(f"{out}/forecasts")
-    result = spark.read.schema(forecasts.schema).parquet(f"{out}/forecasts")
-    EX.write_per_key_csv(result, out, "predictions_{}.csv", EX.FORECAST_CSV_COLUMNS)
-    return result
+    return _save_forecasts(LS.forecast_lstm(models, latest, days), out)

@@ -484,6 +484,62 @@ SELECT s.ticker, s.step, count(*) AS n, avg((p - close) ** 2) AS mse, avg(abs(p
 FROM steps s JOIN cur USING (ticker, date) WHERE p IS NOT NULL AND close IS NOT NULL
 GROUP BY ALL"""
 
+SENTIMENT_RETURN_LAGS_SQL = "WITH " + PCT_CHANGE_CTE + "," + DATED_POSTS_CTE + """,
+numbered AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) AS i FROM ret),
+scored AS (SELECT n.ticker, n.i, d.sentiment FROM numbered n JOIN daily d ON n.ticker = d.ticker AND n.date = d.day WHERE d.sentiment IS NOT NULL),
+pairs AS (
+  SELECT s.ticker, CAST(l.lag AS INT) AS lag, s.sentiment AS s, n.pct_change AS r
+  FROM scored s, range(6) l(lag) JOIN numbered n ON n.ticker = s.ticker AND n.i = s.i + l.lag
+)
+SELECT ticker, lag, count(*) AS n,
+       CASE WHEN min(s) < max(s) AND min(r) < max(r) THEN greatest(-1, least(1, corr(s, r))) END AS correlation
+FROM pairs GROUP BY ticker, lag HAVING count(*) >= 2"""
+
+REFETCH_PLAN_JOB_SQL = "WITH " + CURRENT_BARS_CTE + """,
+usable AS (
+  SELECT c.ticker, date, exchange FROM cur c LEFT JOIN tickers t ON t.ticker = c.ticker
+  WHERE close IS NOT NULL AND date >= DATE '2024-12-31' - INTERVAL 120 MONTH AND date < DATE '2024-12-31'
+),
+days AS (
+  SELECT exchange, date, row_number() OVER (PARTITION BY exchange ORDER BY date) AS day
+  FROM (SELECT DISTINCT exchange, date FROM usable WHERE exchange IS NOT NULL AND isodow(date) < 6)
+),
+missing AS (
+  SELECT t.ticker, d.date, d.day - row_number() OVER (PARTITION BY t.ticker ORDER BY d.date) AS run
+  FROM tickers t JOIN days d ON d.exchange = t.exchange
+  WHERE d.date >= listed_on AND (delisted_on IS NULL OR d.date < delisted_on)
+    AND NOT EXISTS (SELECT 1 FROM usable u WHERE u.ticker = t.ticker AND u.date = d.date)
+)
+SELECT ticker, min(date) AS start_date, CAST(max(date) + INTERVAL 1 DAY AS DATE) AS end_date, count(*) AS n_days
+FROM missing GROUP BY ticker, run"""
+
+RANK_FORECASTS_JOB_SQL = "WITH " + CURRENT_BARS_CTE + f""",
+lines AS (
+  SELECT DISTINCT file_name, written_at, date, CASE WHEN {_nan('predicted_close')} THEN NULL ELSE predicted_close END AS p
+  FROM forecasts
+),
+newest AS (
+  SELECT t.ticker, l.* FROM lines l JOIN tickers t ON l.file_name = 'predictions_' || t.ticker || '.csv' AND t.delisted_on IS NULL
+  QUALIFY written_at = max(written_at) OVER (PARTITION BY t.ticker)
+),
+runs AS (
+  SELECT ticker, min(date) AS first_date, max(date) FILTER (p IS NOT NULL) AS target_date,
+         arg_max(p, date) FILTER (p IS NOT NULL) AS target_close
+  FROM newest GROUP BY ticker
+),
+bases AS (
+  SELECT r.ticker, arg_max(c.close, c.date) AS last_close FROM runs r JOIN cur c ON c.ticker = r.ticker AND c.date < r.first_date
+  WHERE c.close > 0 GROUP BY r.ticker
+),
+errors AS (
+  SELECT c.ticker, avg(abs(p - close)) AS error
+  FROM lines l JOIN cur c ON l.file_name = 'predictions_' || c.ticker || '.csv' AND l.date = c.date
+  WHERE p IS NOT NULL AND close IS NOT NULL GROUP BY c.ticker
+)
+SELECT CAST(row_number() OVER (ORDER BY target_close / last_close - 1 DESC, ticker) AS INT) AS rank, ticker, last_close,
+       target_date, target_close, target_close / last_close - 1 AS expected_change, error / last_close AS past_error
+FROM runs JOIN bases USING (ticker) LEFT JOIN errors USING (ticker) WHERE target_close IS NOT NULL"""
+
 # Tokens with their lexicon kinds and valences, one row per distinct post.
 SCORING_CTE = r"""
 lex AS (SELECT map(list(token), list(valence)) AS v, map(list(token), list(kind)) AS k FROM lexicon),
@@ -607,4 +663,7 @@ ORACLE_SQL = {
     "compound_sentiment": COMPOUND_SENTIMENT_SQL,
     "polarity_sentiment": POLARITY_SENTIMENT_SQL,
     "score_posts": SCORE_POSTS_SQL,
+    "sentiment_return_lags": SENTIMENT_RETURN_LAGS_SQL,
+    "refetch_plan_job": REFETCH_PLAN_JOB_SQL,
+    "rank_forecasts_job": RANK_FORECASTS_JOB_SQL,
 }

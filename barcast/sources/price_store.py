@@ -1,10 +1,8 @@
 """The stored price table: one row per (ticker, date), upserted from bar versions.
 
-The table is a folder of numbered snapshots (``v=000001``, ...). An upsert reads the
-newest complete snapshot, merges the new versions with the rule "latest stamp
-wins", and writes the next snapshot; a snapshot counts only once its write
-committed (``_SUCCESS``). The merge depends only on the set of versions, so
-re-running an upsert, or resuming after a stop, never loses or doubles a version.
+The latest stamp wins. The table keeps what decides between equal stamps (kind of
+source, file name and line), so batches of versions may come in any order, and again,
+and always give the same table.
 """
 
 from __future__ import annotations
@@ -13,83 +11,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.operators.bars import PRICE_COLS
-from barcast.sources.export import _fs
+from barcast.session import scratch_path
+from barcast.sources.parts import read_parts, table_exists, write_parts
 
 TABLE_COLS = ("ticker", "date", *PRICE_COLS, "volume", "source", "version_at")
+STORED_COLS = (*TABLE_COLS, "file_name", "line_no")
+SCHEMA = ("ticker string, date date, " + ", ".join(f"{c} double" for c in PRICE_COLS)
+          + ", volume long, source string, version_at timestamp, file_name string, line_no int")
 
 
-def _snapshots(spark: SparkSession, table_dir: str) -> list[int]:
-    fs, p = _fs(spark, table_dir)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest committed snapshot, or None for an empty table."""
-    snaps = _snapshots(spark, table_dir)
-    return spark.read.parquet(f"{table_dir}/v={snaps[-1]:06d}") if snaps else None
-
-
-def write_snapshot(df: DataFrame, table_dir: str) -> str:
-    """Write ``df`` as the next snapshot and return its path."""
-    snaps = _snapshots(df.sparkSession, table_dir)
-    path = f"{table_dir}/v={(snaps[-1] + 1 if snaps else 1):06d}"
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
-def _winner(versions: DataFrame, order_cols) -> DataFrame:
-    """Per (ticker, date), the version with the greatest ``order_cols`` (NULLs lowest).
+def _winner(versions: DataFrame) -> DataFrame:
+    """Per (ticker, date), the version with the latest stamp; of equal ones a file's before
+    a fetched one, then the greater file name, then the greater line number.
 
     An aggregate rather than a window: versions combine map-side before the
     shuffle, so a ticker with many versions never lands whole in one task.
     """
     value_cols = [c for c in versions.columns if c not in ("ticker", "date")]
-    best = versions.groupBy("ticker", "date").agg(
-        F.max_by(F.struct(*value_cols), F.struct(*order_cols)).alias("_v")
-    )
+    order = F.struct("version_at", F.col("source") == "file", "file_name", "line_no")
+    best = versions.groupBy("ticker", "date").agg(F.max_by(F.struct(*value_cols), order).alias("_v"))
     return best.select("ticker", "date", *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
-def merge_price_versions(bars: DataFrame, file_rows: DataFrame | None = None,
-                         stored: DataFrame | None = None) -> DataFrame:
-    """One row per (ticker, date) from all versions; the latest stamp wins.
+def price_versions(bars: DataFrame | None = None, file_rows: DataFrame | None = None) -> DataFrame:
+    """Versions in the form of the stored table: fetched bars, rows of price files, or both.
 
-    ``bars`` versions are stamped with ``fetched_at``; ``file_rows`` (from uploaded
-    price files) with their file's ``written_at``. On equal stamps a file row beats
-    a bars row, the greater line number wins within a file, and the greater file
-    name between files. ``stored`` is an earlier snapshot of this table.
+    ``bars`` versions are stamped with ``fetched_at``, ``file_rows`` with their file's ``written_at``.
     """
-    b = bars.select(
-        "ticker", "date", *PRICE_COLS, "volume", F.lit("bars").alias("source"),
-        F.col("fetched_at").alias("version_at"), F.lit(0).alias("_prio"),
-        F.lit(None).cast("string").alias("_file"), F.lit(None).cast("int").alias("_line"),
-    )
-    parts = [b]
+    parts = []
+    if bars is not None:
+        parts.append(bars.select(
+            "ticker", "date", *PRICE_COLS, "volume", F.lit("bars").alias("source"), F.col("fetched_at").alias("version_at"),
+            F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("int").alias("line_no"),
+        ))
     if file_rows is not None:
         parts.append(file_rows.select(
-            "ticker", "date", *PRICE_COLS, "volume", F.lit("file").alias("source"),
-            F.col("written_at").alias("version_at"), F.lit(1).alias("_prio"),
-            F.col("file_name").alias("_file"), F.col("line_no").alias("_line"),
-        ))
-    if stored is not None:
-        parts.append(stored.select(
-            *TABLE_COLS, F.when(F.col("source") == "file", 1).otherwise(0).alias("_prio"),
-            F.lit(None).cast("string").alias("_file"), F.lit(None).cast("int").alias("_line"),
+            "ticker", "date", *PRICE_COLS, "volume", F.lit("file").alias("source"), F.col("written_at").alias("version_at"),
+            "file_name", "line_no",
         ))
-    allv = parts[0]
-    for p in parts[1:]:
-        allv = allv.unionByName(p)
-    return _winner(allv, ("version_at", "_prio", "_file", "_line")).select(*TABLE_COLS)
-
-
-def upsert(spark: SparkSession, table_dir: str, bars: DataFrame, file_rows: DataFrame | None = None) -> str:
-    """Merge new versions into the stored table and commit the next snapshot."""
-    merged = merge_price_versions(bars, file_rows, read_snapshot(spark, table_dir))
-    return write_snapshot(merged, table_dir)
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def read_prices(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_parts(spark, table_dir, SCHEMA).select(*TABLE_COLS)
+
+
+def upsert_prices(spark: SparkSession, table_dir: str, versions: DataFrame) -> None:
+    """Merge versions (see ``price_versions``) into the stored table, rewriting only the parts they fall into."""
+    merged = _winner(versions)
+    if table_exists(spark, table_dir):
+        new = scratch_path(spark, "new-versions")
+        merged.write.parquet(new)
+        new_rows = spark.read.schema(merged.schema).parquet(new)
+        merged = _winner(read_parts(spark, table_dir, SCHEMA, new_rows).select(*STORED_COLS).unionByName(new_rows.select(*STORED_COLS)))
+        # The parts that are read are the ones to be replaced, so the result is written apart first.
+        whole = scratch_path(spark, "merged-versions")
+        merged.write.parquet(whole)
+        merged = spark.read.schema(merged.schema).parquet(whole)
+    write_parts(merged, table_dir)
