@@ -34,6 +34,9 @@ def judged_urls(
     combinations of host and path tokens; they judge the other URLs through an index
     from token to rule, the surest that matches first. Where none matches, a URL is
     allowed. NULL and malformed URLs have an empty host and path.
+
+    Tokens that only ever come together count as one item, as every combination of them
+    makes the same rule. A URL with any of them fits the rules of that item.
     """
     host, path = host_and_path(F.col(url_col))
     parsed = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
@@ -42,21 +45,37 @@ def judged_urls(
         rule, stated = F.when(_fits(r), r).otherwise(rule), F.when(_fits(r), rules[r]).otherwise(stated)
     words = F.filter(F.split(F.concat_ws("/", F.translate("host", ".", "/"), "path"), "/"), lambda w: (w != "") & ~w.rlike(r"\d"))
     urls = parsed.select("id", "host", "path", rule.alias("rule"), stated.alias("stated"), F.array_sort(F.array_distinct(words)).alias("tokens"))
-    labelled = urls.where("stated IS NOT NULL").select(F.array_append("tokens", F.concat(F.lit("="), "stated")).alias("items"))
-    mined = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(labelled).associationRules
+    labelled = urls.where("stated IS NOT NULL")
+    together = (
+        labelled.select(F.explode("tokens").alias("token"), F.xxhash64("tokens").alias("url"))
+        .groupBy("token", "url").count().groupBy("token")
+        .agg(F.sum("count").alias("n"), F.bit_xor("url").alias("urls"), F.bit_xor(F.xxhash64("url")).alias("again"))
+        .where(F.col("n") >= min_support * labelled.select(F.count("*")).scalar())
+    )
+    # Frequent tokens only: at most the mean number of tokens divided by ``min_support``.
+    items = together.groupBy("n", "urls", "again").agg(F.collect_list("token").alias("tokens"), F.min("token").alias("item"))
+    item_of = items.select(F.explode("tokens").alias("token"), "item").select(
+        F.map_from_entries(F.collect_list(F.struct("token", "item")))).scalar()
+    urls = urls.withColumn("_item_of", item_of).withColumn(
+        "items", F.filter(F.transform("tokens", lambda t: F.try_element_at("_item_of", t)), lambda t: t.isNotNull())
+    ).drop("_item_of")
+    # No token holds a slash, so a label is never taken for one.
+    learned = urls.where("stated IS NOT NULL").select(F.array_append(F.array_distinct("items"), F.concat(F.lit("/"), "stated")).alias("items"))
+    mined = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(learned).associationRules
     known = stored(
-        mined.select("antecedent", F.col("consequent")[0].alias("then"), "confidence", "support")
-        .where("then LIKE '=%' AND NOT exists(antecedent, t -> t LIKE '=%')")
+        mined.select("antecedent", F.substring(F.col("consequent")[0], 2, 10).alias("then"), "confidence", "support")
+        .where("consequent[0] LIKE '/%' AND NOT exists(antecedent, t -> t LIKE '/%')")
         .withColumn("number", F.xxhash64("antecedent", "then")), "url-rules",
     )
-    index = known.select("number", "confidence", "support", "then", F.size("antecedent").alias("needs"), F.explode("antecedent").alias("token"))
+    index = known.select("number", "confidence", "support", "then", F.size("antecedent").alias("needs"), F.explode("antecedent").alias("item"))
     # Judge each combination of tokens once, however many URLs have it.
-    sets = urls.where("stated IS NULL").select("tokens").distinct().withColumn("token", F.explode("tokens"))
+    sets = urls.where("stated IS NULL").select("tokens", "items").distinct().select("tokens", F.explode("items").alias("item"))
     judged = (
-        sets.join(index, "token").groupBy("tokens", "number", "needs", "confidence", "support", "then").count()
-        .where("count = needs").groupBy("tokens")
-        .agg(F.max_by("then", F.struct("confidence", "needs", "support", "then")).alias("then"))
+        sets.groupBy("tokens", "item").agg(F.count("*").alias("n")).join(index, "item")
+        .groupBy("tokens", "number", "needs", "confidence", "support", "then").agg(F.count("*").alias("found"), F.sum("n").alias("n"))
+        .where("found = needs").groupBy("tokens")
+        .agg(F.max_by("then", F.struct("confidence", "n", "support", "then")).alias("then"))
     )
     return urls.join(judged, "tokens", "left").select(
-        "id", "host", "path", "rule", F.coalesce("stated", F.substring("then", 2, 10), F.lit("allow")).alias("verdict")
+        "id", "host", "path", "rule", F.coalesce("stated", "then", F.lit("allow")).alias("verdict")
     )
