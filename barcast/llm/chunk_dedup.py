@@ -1,8 +1,9 @@
 """Passages that repeat across documents, found by content-defined chunking.
 
 A gear hash rolls over the bytes of a text; a chunk ends after a white-space byte
-where some bits of the hash are zero. Boundaries depend on the last 16 bytes only, so
-text inserted into one copy of a passage shifts no chunk further on. Runs of chunks
+where some bits of the hash are zero, or after any character where more are, if no white
+space came for a while, as in Japanese. Boundaries depend on the last bytes only, so text
+inserted into one copy of a passage shifts no chunk further on. Runs of chunks
 that are long enough for a passage are compared by digest, so stock phrases that
 earlier documents hold one by one do not add up to a repeat.
 """
@@ -22,6 +23,7 @@ from barcast.llm.common import stored
 from barcast.session import ship_package
 
 _GEAR = np.random.default_rng(11).integers(0, 2**16, 256, dtype=np.uint16)
+_NO_BLANK = 64  # bytes after which a text counts as written without blanks
 _BLANK = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 
@@ -31,7 +33,10 @@ def chunk_starts(data: bytes, smallest: int = 16, largest: int = 1024) -> list[i
     h = _GEAR[raw]
     for width in (1, 2, 4, 8):  # hashes of the last 2, 4, 8 and 16 bytes
         h[width:] += h[:-width] << np.uint16(width)
-    ends = np.flatnonzero((h >> np.uint16(14) == 0) & _BLANK[raw]) + 1
+    blank, at = _BLANK[raw], np.arange(len(raw))
+    dense = at - np.maximum.accumulate(np.where(blank, at, -1)) > _NO_BLANK if len(raw) > _NO_BLANK else np.zeros(len(raw), bool)
+    whole = np.append(raw[1:] & 0xC0 != 0x80, True)[: len(raw)]  # the next byte begins a character
+    ends = np.flatnonzero((h >> np.uint16(14) == 0) & blank | (h >> np.uint16(11) == 0) & dense & whole) + 1
     starts, last = [0] if data else [], 0
     for end in [*ends.tolist(), len(data)]:
         while end - last > largest:
@@ -59,24 +64,30 @@ def shortest_runs(data: bytes, min_bytes: int) -> list[tuple[int, int]]:
 def _runs(min_bytes: int):
     def cut(batches):
         for batch in batches:
-            ids, starts, lengths, digests = [], [], [], []
-            for doc_id, text in zip(batch.column("id").to_pylist(), batch.column("text")):
+            ids, versions, starts, lengths, digests = [], [], [], [], []
+            for doc_id, version, text in zip(batch.column("id").to_pylist(), batch.column("version").to_pylist(), batch.column("text")):
                 data = (text.as_py() or "").encode("utf-8", "surrogatepass")
                 runs = shortest_runs(data, min_bytes)
                 ids += [doc_id] * len(runs)
+                versions += [version] * len(runs)
                 starts += [s for s, _ in runs]
                 lengths += [e - s for s, e in runs]
                 digests += [hashlib.blake2b(data[s:e], digest_size=16).digest() for s, e in runs]
             halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(lengths, pa.int32()),
+                [pa.array(ids, pa.int64()), pa.array(versions, pa.int32()), pa.array(starts, pa.int32()), pa.array(lengths, pa.int32()),
                  pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy())],
-                names=["id", "start", "length", "high", "low"],
+                names=["id", "version", "start", "length", "high", "low"],
             )
 
     return cut
 
 
+def _version(text_col: str):
+    """Tells different texts under one id apart."""
+    return F.hash(F.col(f"`{text_col}`").cast("string"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 120) -> DataFrame:
     """Passages of at least ``min_bytes`` that a document shares with one of smaller id.
 
@@ -85,28 +96,32 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     such pieces meet or overlap they are one passage, and ``first_id`` is the smallest
     id that holds its first piece. Up to a chunk at either end of what is shared may be
     left out. Repeats inside one document, NULL and empty texts and rows with a NULL id give
-    no passage. Ids should be unique; rows that share an id never repeat each other.
+    no passage. Rows that share an id never repeat each other; their passages come apart.
     """
+    return _passages(docs, id_col, text_col, min_bytes).drop("version")
+
+
+def _passages(docs: DataFrame, id_col: str, text_col: str, min_bytes: int) -> DataFrame:
     ship_package(docs.sparkSession)
     runs = (
         docs.where(F.col(id_col).isNotNull())
-        .select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-        .mapInArrow(_runs(min_bytes), "id long, start int, length int, high long, low long")
+        .select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"), _version(text_col).alias("version"))
+        .mapInArrow(_runs(min_bytes), "id long, version int, start int, length int, high long, low long")
     )
     shared = stored(
         runs.groupBy("high", "low").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
         .where("first_id <> last_id").select("high", "low", "first_id"), "shared-runs",
     )
-    repeats = runs.join(shared.hint("merge"), ["high", "low"]).where("id > first_id").select("id", "start", "length", "first_id")
-    by_place = W.partitionBy("id").orderBy("start")
+    repeats = runs.join(shared.hint("merge"), ["high", "low"]).where("id > first_id").select("id", "version", "start", "length", "first_id")
+    by_place = W.partitionBy("id", "version").orderBy("start")
     end = F.col("start") + F.col("length")
     before = F.max(end).over(by_place.rowsBetween(W.unboundedPreceding, -1))
     return (
         repeats.withColumn("opens", (F.coalesce(before, F.lit(-1)) < F.col("start")).cast("int"))
         .withColumn("passage", F.sum("opens").over(by_place))
-        .groupBy("id", "passage").agg(F.min("start").alias("start"), (F.max(end) - F.min("start")).alias("length"),
+        .groupBy("id", "version", "passage").agg(F.min("start").alias("start"), (F.max(end) - F.min("start")).alias("length"),
                                       F.min(F.struct("start", "first_id"))["first_id"].alias("first_id"))
-        .select("id", "start", "length", "first_id")
+        .select("id", "version", "start", "length", "first_id")
     )
 
 
@@ -127,11 +142,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Every row and column stays; only ``text_col`` changes, possibly to an empty text.
     """
     cuts = (
-        repeated_passages(docs, id_col, text_col, min_bytes)
-        .groupBy(F.col("id").alias("_cut_id")).agg(F.collect_list(F.struct("start", "length")).alias("_cuts"))
+        _passages(docs, id_col, text_col, min_bytes)
+        .groupBy(F.col("id").alias("_cut_id"), F.col("version").alias("_cut_version")).agg(F.collect_list(F.struct("start", "length")).alias("_cuts"))
     )
+    version = F.hash(F.col(f"doc.`{text_col}`").cast("string"))
     joined = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).join(
-        cuts, F.col(f"doc.`{id_col}`") == F.col("_cut_id"), "left"
+        cuts, (F.col(f"doc.`{id_col}`") == F.col("_cut_id")) & (version == F.col("_cut_version")), "left"
     )
     return joined.select(*[
         (_without(F.col(f"doc.`{c}`"), "_cuts") if c == text_col else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns
