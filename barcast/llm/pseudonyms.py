@@ -23,14 +23,21 @@ PHONE = "|".join([
 ])
 ADDRESS = r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\w|\.\w)"
 DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])"
+DAY_FIRST = r"(?<![\w/.-])\d{2}([/.])\d{2}\1\d{4}(?![\w/-])"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 CARD = r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
-EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)++"
+BANK = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
+EMAIL = r"(?<![\p{L}\p{M}\w.+-])[\p{L}\p{M}\w.+-]++@[\p{L}\p{M}\w-]++(?:\.[\p{L}\p{M}\w-]++)++"
 ACCESS_KEY = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
-SECRET = r"""(?<![^\W_])(?i:password|passwd|secret|token|api_key)["']?\s?[=:]\s?["']?[\w+/-]{8,}+"""
-PRIVATE = "|".join([PHONE, ADDRESS, DATE, SOCIAL, CARD, EMAIL, ACCESS_KEY, SECRET])
+#: Keys that name their kind first, as code hosts and chat services give them, and bearer tokens.
+KEY_TYPE = r"(?:gh[opsu]_|github_pat_|sk-|xox[abp]-|(?i:bearer)\s)"
+KEY = r"(?<![\w-])" + KEY_TYPE + r"[\w.~+/-]{16,}+"
+SECRET = r"""(?<![^\W_])(?i:password|passwd|secret|token|api_key)["']?\s?[=:]\s?["']?[^\s"',;<>(){}\[\]]{8,}+"""
+PRIVATE = "|".join([PHONE, ADDRESS, DATE, DAY_FIRST.replace("\\1", "[/.]"), SOCIAL, CARD, BANK, EMAIL, ACCESS_KEY, KEY, SECRET])
+#: Country codes of phone numbers: one, two or three digits.
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: What stays in front of a value: a country code, a key's type, a field's name.
-PREFIX = r"""^(?:\+\d{1,3}(?=[ .(-])|\+\d|AKIA|[A-Za-z_]+["']?\s?[=:]\s?["']?)"""
+PREFIX = rf"""^(?:{COUNTRY}|1[ .-](?=\(?\d{{3}})|AKIA|{KEY_TYPE}|[A-Za-z_]+["']?\s?[=:]\s?["']?)"""
 
 
 def _feistel(left: Column, right: Column, left_size: Column, right_size: Column, key: str) -> Column:
@@ -104,11 +111,28 @@ def _check_digit(payload: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
+def _with_separators(plain: Column, value: Column) -> Column:
+    """The characters of ``plain`` in place of the letters and digits of ``value``."""
+    count = lambda i: F.length(F.regexp_replace(F.left(value, i + 1), "[^0-9A-Za-z]", ""))
+    return F.transform(F.array(plain), lambda p: F.array_join(F.transform(
+        F.split(value, ""), lambda c, i: F.when(c.rlike("[0-9A-Za-z]"), F.substring(p, count(i), F.lit(1))).otherwise(c)), ""))[0]
+
+
+def _bare(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9A-Za-z]", "")
+
+
+def _spaced(value: Column, key: str) -> Column:
+    """Permute a value that people write with different separators: these stay and don't matter."""
+    return _with_separators(_permuted(_bare(value), key), value)
+
+
 def _card(value: Column, key: str) -> Column:
-    payload, last = F.substring(value, F.lit(1), F.length(value) - 1), F.right(value, F.lit(1))
+    digits = _bare(value)
+    payload, last = F.left(digits, F.length(digits) - 1), F.right(digits, F.lit(1))
     moved = F.transform(F.array(payload), lambda p: _permuted(p, key))
     renewed = F.transform(moved, lambda p: F.concat(p, _check_digit(p)))[0]
-    return F.when(_check_digit(payload) == last, renewed).otherwise(value)
+    return F.when(_check_digit(payload) == last, _with_separators(renewed, value)).otherwise(value)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -132,8 +156,20 @@ def _date(value: Column, key: str) -> Column:
     return F.when(day.isNotNull(), F.date_format(shifted, "yyyy-MM-dd")).otherwise(value)
 
 
+def _day_first(value: Column, key: str) -> Column:
+    """The pseudonym of the same date written year first, in this order."""
+    part = lambda v, at, n: F.substring(v, F.lit(at), F.lit(n))
+    iso = F.concat_ws("-", part(value, 7, 4), part(value, 4, 2), part(value, 1, 2))
+    moved = F.transform(F.array(_date(iso, key)), lambda d: F.concat(part(d, 9, 2), part(value, 3, 1), part(d, 6, 2), part(value, 3, 1), part(d, 1, 4)))[0]
+    return F.when(F.try_to_date(iso, "yyyy-MM-dd").isNotNull(), moved).otherwise(value)
+
+
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value that matches ``PRIVATE``; invalid values stay."""
+    """The pseudonym of one value that matches ``PRIVATE``; invalid values stay.
+
+    Phone, card and bank account numbers get the same one however their digits are grouped,
+    and phone numbers with or without their country code.
+    """
     prefix = F.regexp_extract(value, PREFIX, 0)
     rest = F.substring(value, F.length(prefix) + 1, F.length(value))
     plain = F.concat(prefix, _permuted(rest, key))
@@ -143,7 +179,10 @@ def pseudonym(value: Column, key: str) -> Column:
                F.concat(_permuted(local, key), F.substring(value, F.length(local) + 1, F.length(value))))
         .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
         .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
+        .when(value.rlike(f"^(?:{DAY_FIRST})$"), _day_first(value, key))
+        .when(value.rlike(f"^(?:{PHONE})$"), F.concat(prefix, _spaced(rest, key)))
         .when(value.rlike(f"^(?:{CARD})$"), _card(value, key))
+        .when(value.rlike(f"^(?:{BANK})$"), F.concat(F.left(value, F.lit(2)), _spaced(F.substring(value, F.lit(3), F.length(value)), key)))
         .otherwise(plain)
     )
 
