@@ -1,98 +1,70 @@
 """Document fingerprints: a Merkle tree over sections, paragraphs and runs of words.
 
 A text splits into sections (after a blank line), paragraphs (after a line end) and
-leaves of up to four words. Paragraph hashes make up section hashes and those the root,
-so equal roots mean equal texts. The leaf codes that follow the root tell which
-branches of two trees differ, and how much of them is alike.
+leaves of a few words. Paragraph hashes make up section hashes and those the root, so
+equal roots mean equal texts. Where roots differ, the branches that differ lead to the
+edited paragraphs. What ends a leaf depends on its last letter alone, so words added to
+a paragraph change the leaf they stand in and no other.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import Window as W
+import re
 
-from barcast.llm.common import task_count
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-LEAF = r"\s*+(?:\S++\s*+){1,4}+|\s++"
+#: A leaf ends after white space behind one letter in four, or behind any that is not Latin.
+LEAF_END = "(?<=[" + "".join(re.escape(chr(c)) for c in range(0x24, 0x100, 4)) + r"\u0100-\uFFFF]\s)(?=\S)"
 
 
 def fingerprint(text: Column) -> Column:
-    """``root:leaves``: 64 hex digits, then four per leaf; ``,`` ends a paragraph and ``/`` a section.
+    """``root:section/section``, a section being ``hash;paragraph,paragraph`` and a paragraph ``hash.leaves``.
 
-    NULL counts as an empty text.
+    The root has 64 hex digits, other hashes 16, and each leaf eight. Texts may have any
+    length; NULL counts as an empty text.
     """
     sections = F.split(F.coalesce(text, F.lit("")), r"(?<=\n\n)")
     tree = F.transform(sections, lambda s: F.transform(F.split(s, r"(?<=\n)"), lambda p: F.struct(
         F.sha2(p, 256).alias("hash"),
-        F.array_join(F.transform(
-            F.regexp_extract_all(p, F.lit(LEAF), F.lit(0)), lambda leaf: F.right(F.hex(F.xxhash64(leaf)), F.lit(4))
-        ), "").alias("leaves"),
+        F.array_join(F.transform(F.split(p, LEAF_END), lambda leaf: F.right(F.lpad(F.hex(F.xxhash64(leaf)), 16, "0"), F.lit(8))), "").alias("leaves"),
     )))
-    joined = F.transform(F.array(tree), lambda t: F.concat(
-        F.sha2(F.array_join(F.transform(t, lambda s: F.sha2(F.array_join(s["hash"], ""), 256)), ""), 256), F.lit(":"),
-        F.array_join(F.transform(t, lambda s: F.array_join(s["leaves"], ",")), "/"),
+    branches = F.transform(tree, lambda s: F.struct(
+        F.sha2(F.array_join(s["hash"], ""), 256).alias("hash"),
+        F.array_join(F.transform(s, lambda p: F.concat(F.left(p["hash"], F.lit(16)), F.lit("."), p["leaves"])), ",").alias("text"),
     ))
-    return joined[0]
+    return F.transform(F.array(branches), lambda t: F.concat(
+        F.sha2(F.array_join(t["hash"], ""), 256), F.lit(":"),
+        F.array_join(F.transform(t, lambda s: F.concat(F.left(s["hash"], F.lit(16)), F.lit(";"), s["text"])), "/"),
+    ))[0]
+
+
+def _branches(fingerprint: Column) -> Column:
+    return F.substring(fingerprint, F.lit(66), F.length(fingerprint))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of leaves that two fingerprints have in common: 1 for equal ones, 0 for no shared leaf."""
-    leaves = lambda f: F.array_distinct(F.regexp_extract_all(F.substring(f, F.lit(66), F.length(f)), F.lit("[0-9A-F]{4}"), F.lit(0)))
+    leaves = lambda f: F.array_distinct(F.regexp_extract_all(
+        F.regexp_replace(_branches(f), "[0-9a-f]{16}[;.]", ""), F.lit("[0-9A-F]{8}"), F.lit(0)))
     shared = F.transform(F.array(F.struct(leaves(a).alias("a"), leaves(b).alias("b"))), lambda s: F.size(
         F.array_intersect(s["a"], s["b"])) / F.greatest(F.size(s["a"]), F.size(s["b"]), F.lit(1)))[0]
-    return F.when(F.substring(a, 1, 64) == F.substring(b, 1, 64), 1.0).otherwise(shared)
+    return F.when(F.left(a, F.lit(64)) == F.left(b, F.lit(64)), 1.0).otherwise(shared)
 
 
-def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, text, next_text)``: each document with the one of next smaller id; the last gets the first.
+def edited_paragraphs(a: Column, b: Column) -> Column:
+    """``array<struct<section,paragraph>>``: places, from 0, of the paragraphs in ``a`` that ``b`` lacks.
 
-    Ids are cut into ranges at their quantiles and ordered range by range; the first
-    document of a range is copied behind the last of the range above it. NULL ids come last.
+    Only sections whose hash ``b`` lacks are looked into; equal fingerprints have none.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    ranges = 4 * task_count(docs)
-    bounds = rows.agg(F.percentile_approx("id", [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0] or []
-    splits = [-float("inf"), *sorted({float(b) for b in bounds}), float("inf")]
-    if len(splits) < 3:
-        splits.insert(1, 0.0)
-    ranged = Bucketizer(splits=splits, inputCol="_place", outputCol="range").transform(
-        rows.withColumn("_place", F.coalesce(F.col("id").cast("double"), F.lit(-1e300)))
-    ).drop("_place")
-    heads = sorted(ranged.groupBy("range").agg(F.max("id").alias("id")).collect(), key=lambda r: r["range"])  # one per range
-    above = [r["range"] for r in heads]
-    copies = docs.sparkSession.createDataFrame(
-        [(h["range"], h["id"], to) for h, to in zip(heads, [*above[1:], *above[:1]])], "head_range double, head_id long, to double"
-    )
-    is_head = (F.col("range") == F.col("head_range")) & F.col("id").eqNullSafe(F.col("head_id"))
-    dealt = ranged.join(F.broadcast(copies), is_head, "left").select("id", "text", F.explode(F.array_compact(F.array(
-        F.struct(F.col("range").alias("range"), F.lit(0).alias("copied")),
-        F.when(F.col("to").isNotNull(), F.struct(F.col("to").alias("range"), F.lit(1).alias("copied"))),
-    ))).alias("at"))
-    order = W.partitionBy("at.range").orderBy("at.copied", F.col("id").desc_nulls_last(), F.xxhash64("text"))
-    return dealt.withColumn("next_text", F.lead("text").over(order)).where("at.copied = 0").select("id", "text", "next_text")
-
-
-def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Fingerprints of every text and of the text with its last third overwritten.
-
-    The last ``floor(n / 3)`` characters give way to as many from the start of the next
-    document's text (all of it if shorter). NULL counts as an empty text.
-    """
-    rows = with_next_text(docs, id_col, text_col).select(
-        "id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("next_text", F.lit("")).alias("next_text")
-    )
-    n = F.length("text")
-    third = F.floor(n / 3).cast("int")
-    edited = F.concat(F.left("text", n - third), F.left("next_text", third))
-    prints = rows.withColumn("edited", edited).select(
-        "id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint(F.col("text")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        fingerprint(F.col("next_text")).alias("next_fingerprint"),
-    )
-    return prints.select(
-        "id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-    )
+    known = F.regexp_extract_all(_branches(b), F.lit("[0-9a-f]{16}[;.]"), F.lit(0))
+
+    def within(section: Column, i: Column) -> Column:
+        lacking = F.filter(
+            F.transform(F.split(F.substring(section, F.lit(18), F.length(section)), ","), lambda p, j: F.when(
+                ~F.array_contains(known, F.left(p, F.lit(17))), F.struct(i.alias("section"), j.alias("paragraph")))),
+            lambda at: at.isNotNull(),
+        )
+        return F.when(F.array_contains(known, F.left(section, F.lit(17))), F.slice(lacking, 1, 0)).otherwise(lacking)
+
+    return F.flatten(F.transform(F.split(_branches(a), "/"), within))

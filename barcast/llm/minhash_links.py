@@ -187,6 +187,6 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Repeated rows of that document go too. Rows with a NULL id all stay.
     """
     groups = near_duplicates(docs, id_col, text_col, words, percent)
-    kept = groups.where("id = component_id").select(F.col("id").alias("_kept")).distinct()
-    single = docs.join(kept.hint("merge"), F.col(id_col) == F.col("_kept"), "left_semi").dropDuplicates([id_col, text_col])
+    kept = groups.where("id = component_id").select(F.col("id").alias(id_col)).distinct()
+    single = docs.join(kept.hint("merge"), id_col, "left_semi").select(docs.columns).dropDuplicates([id_col, text_col])
     return single.unionByName(docs.where(F.col(id_col).isNull()))

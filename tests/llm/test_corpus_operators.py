@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barcast.llm import piece_lattice
 from barcast.llm.chunk_dedup import chunk_starts, repeated_passages, without_repeats
 from barcast.llm.kd_shards import kd_shards
-from barcast.llm.merkle import fingerprint_edits
+from barcast.llm.merkle import edited_paragraphs, fingerprint, likeness
 from barcast.llm.minhash_links import near_duplicates, one_per_group
 from barcast.llm.packing import WordEncoder, packed, plan_packing
 from barcast.llm.pseudonyms import pseudonymised
@@ -70,6 +71,18 @@ def test_shared_passages_go_and_the_first_stays(docs, texts):
     assert len(cut) == len(texts) and cut[12] == texts[4] and len(cut[15]) < len(texts[5]) - 200
 
 
+def test_passages_without_blanks_and_two_texts_under_one_id(spark):
+    rng = random.Random(12)
+    kana = lambda n: "".join(chr(rng.randint(0x3041, 0x3093)) for _ in range(n))
+    shared, plain = kana(3000), _sentence(rng, 80)
+    rows = [(1, kana(700) + shared + kana(200)), (2, kana(333) + shared + kana(900)), (3, plain), (4, kana(50) + plain), (4, _sentence(rng, 90))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["id"]: r for r in repeated_passages(docs).collect()}
+    assert found.keys() == {2, 4} and found[2]["length"] > 8500 and found[2]["first_id"] == 1
+    left = sorted(r["text"] for r in without_repeats(docs).where("doc_id = 4").collect())
+    assert rows[4][1] in left and all(len(t) < len(rows[3][1]) for t in left if t != rows[4][1])
+
+
 def test_phrases_of_several_documents_are_no_passage(spark):
     text = _sentence(random.Random(8), 400)
     cuts = chunk_starts(text.encode())
@@ -83,15 +96,23 @@ def test_phrases_of_several_documents_are_no_passage(spark):
     assert found == [(len(apart) + 1, len(fill[-1]), len(mixed), len(apart))]
 
 
-def test_fingerprints_of_edited_texts(docs, texts):
-    rows = {r["id"]: r for r in fingerprint_edits(docs).collect()}
-    plain = [t or "" for t in texts]
-    for i, t in enumerate(plain):
-        third = len(t) // 3
-        edited = t[: len(t) - third] + plain[i - 1][:third]
-        assert rows[3 * i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
-    assert rows[0]["fingerprint"] == rows[3]["fingerprint"] != rows[6]["fingerprint"]
-    assert rows[12]["near_edited"] > 0.5 > rows[12]["near_next"]
+def test_fingerprints_locate_edits(spark):
+    rng = random.Random(3)
+    sections = [[_sentence(rng, 30) + "\n" for _ in range(4)] for _ in range(5)]
+    whole = lambda parts: "\n".join("".join(p) for p in parts)
+    edited = [list(s) for s in sections]
+    edited[1][2] = edited[1][2].replace(" ", " new ", 1)
+    edited[4][0] = "another paragraph\n"
+    long = _sentence(rng, 2000)
+    pairs = [(whole(sections), whole(edited)), (long, "one " + long), (long, _sentence(rng, 2000)), ("", None), ("a", ""), ("日本語 \n\n\n x", "日本語 \n\n\n x")]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string").select(
+        "i", fingerprint(F.col("a")).alias("a"), fingerprint(F.col("b")).alias("b"))
+    out = {r["i"]: r for r in rows.select("i", "a", "b", likeness(F.col("a"), F.col("b")).alias("near"),
+                                          edited_paragraphs(F.col("a"), F.col("b")).alias("at")).collect()}
+    assert [tuple(p) for p in out[0]["at"]] == [(1, 2), (4, 0)] and 0.9 < out[0]["near"] < 1
+    assert 0.99 < out[1]["near"] < 1 and out[2]["near"] < 0.05
+    for i, (a, b) in enumerate(pairs):
+        assert (out[i]["a"][:64] == out[i]["b"][:64]) == ((a or "") == (b or "")) == (out[i]["near"] == 1.0) == (not out[i]["at"])
 
 
 def test_shards_are_whole_and_numbered(docs, texts):
@@ -100,6 +121,8 @@ def test_shards_are_whole_and_numbered(docs, texts):
     for s in {r["shard"] for r in rows}:
         assert sorted(r["slot"] for r in rows if r["shard"] == s) == list(range(sum(r["shard"] == s for r in rows)))
     assert len({r["shard"] for r in rows if r["id"] in (0, 3)}) == 1
+    sizes = [sum(r["size"] for r in rows if r["shard"] == s) for s in range(3)]
+    assert max(sizes) - min(sizes) <= max(r["size"] for r in rows)
 
 
 def test_packing_keeps_every_token(docs, texts):
@@ -110,7 +133,7 @@ def test_packing_keeps_every_token(docs, texts):
     for i, t in enumerate(texts):
         pieces = sorted((r for r in rows if r["id"] == 3 * i), key=lambda r: r["piece"])
         assert sum((r["ids"] for r in pieces), []) == [*np.frombuffer(encoder.encode(t or ""), "<u4").tolist(), 2]
-        assert all(r["length"] == len(r["ids"]) for r in pieces)
+        assert all(r["length"] == len(r["ids"]) and r["ids_crc32"] == zlib.crc32(np.array(r["ids"], "<u4")) for r in pieces)
     for s in {r["sequence_id"] for r in rows}:
         at = 0
         for r in sorted((r for r in rows if r["sequence_id"] == s), key=lambda r: r["offset"]):
@@ -149,6 +172,28 @@ def test_usual_forms_of_phones_and_secrets_are_masked(spark):
     assert [out[len(private) + i] for i in range(len(public))] == [f"see {t}, then go" for t in public]
 
 
+def test_spellings_of_one_value_share_a_pseudonym(spark):
+    # Made-up numbers, credentials and addresses.
+    same = [
+        ["+1 (212) 555-0100", "+1-212-555-0100", "+12125550100", "212-555-0100", "1-212-555-0100"], ["+44 20 7946 0958", "+442079460958"],
+        ["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111"], ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000"],
+        ["1990-12-31", "31/12/1990", "31.12.1990"],
+    ]
+    hidden = ["password: p@ssw0rd!xyz", "ghp_" + "aB3" * 12, "Bearer " + "q8Zt" * 8, "jürgen.müller@x.de"]
+    texts = [v for group in same for v in group] + hidden
+    rows = spark.createDataFrame([(i, f"see {t} now") for i, t in enumerate(texts)], "doc_id long, text string")
+    out = [r["text"][4:-4] for r in pseudonymised(rows, "k").orderBy("doc_id").collect()]
+    assert all(o != t and len(o) == len(t) for o, t in zip(out, texts)), list(zip(out, texts))
+    at = 0
+    for group in same[:4]:
+        digits = {re.sub(r"\W", "", o)[-10:] for o in out[at : at + len(group)]}
+        assert len(digits) == 1, out[at : at + len(group)]
+        at += len(group)
+    iso, slash, dot = out[at : at + 3]
+    assert slash.split("/")[::-1] == iso.split("-") == dot.split(".")[::-1]
+    assert not any(part in out[-1] for part in ("rgen", "ller")) and out[-1].endswith("@x.de")
+
+
 def test_quality_rules_on_held_out_rows(spark):
     rng = random.Random(1)
     good = [_sentence(rng, 60) for _ in range(120)]
@@ -190,6 +235,15 @@ def test_rare_url_rules_hold_beside_many_frequent_ones(spark):
     assert rows[0] == "allow" and rows[90] == rows[100] == "block"
 
 
+def test_odd_paths_and_long_frequent_urls(spark):
+    long_path = "/".join(a + b for a in "abcdef" for b in "vwxyz")  # 30 parts: a billion combinations
+    urls = ["http://a.com/=allow/=block/x", "http://b.net/es/=allow"] * 20 + [f"http://s.net/es/{long_path}"] * 1000 + ["http://s.org/av/new"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = {r["id"]: r["verdict"] for r in judged_urls(pages, {"com/": "allow", "net/es/": "block"}).collect()}
+    assert len(rows) == len(urls) and (rows[0], rows[1], rows[40]) == ("allow", "block", "block")
+    assert rows[1040] == "block"  # one part of the long path is a sure rule by itself
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(60, 16))
@@ -220,5 +274,5 @@ def test_pieces_equal_the_model_and_decode(docs, texts):
 
 def test_empty_tables(docs):
     none = docs.limit(0)
-    assert near_duplicates(none).count() == repeated_passages(none).count() == fingerprint_edits(none).count() == 0
+    assert near_duplicates(none).count() == repeated_passages(none).count() == 0
     assert kd_shards(none).count() == packed(none, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).count() == 0
