@@ -3,18 +3,13 @@
 from __future__ import annotations
 
 import os
-import zlib
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from barcast.llm.chunk_dedup import repeated_passages
 from barcast.llm.common import table
 from barcast.llm.kd_shards import kd_shards
-from barcast.llm.merkle import fingerprint_edits
 from barcast.llm.minhash_links import near_duplicates
 from barcast.llm.packing import packed
 from barcast.llm.piece_lattice import encoded
@@ -90,24 +85,13 @@ def mask_private_data(spark: SparkSession, base_dir: str) -> DataFrame:
     return pseudonymised(table(spark, base_dir, "documents"), pseudonym_key(spark))
 
 
-@F.arrow_udf(LongType())
-def _ids_crc32(ids: pa.Array) -> pa.Array:
-    values, ends = ids.values.to_numpy().astype(np.uint32, copy=False), ids.offsets.to_numpy()
-    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
-
-
 def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Places of every document's token pieces in sequences of 1024 tokens, with a digest of their ids."""
     return packed(table(spark, base_dir, "documents"), tokenizer_file()).select(
-        F.col("id").alias("doc_id"), "piece", "start", "length", _ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+        F.col("id").alias("doc_id"), "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
 
 
-def fingerprint_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fingerprints of all documents and of their edited texts, with the likeness of both."""
-    return fingerprint_edits(table(spark, base_dir, "documents")).withColumnRenamed("id", "doc_id")
-
-
 def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents in eight shards of near-equal bytes."""
     return kd_shards(table(spark, base_dir, "documents")).select(

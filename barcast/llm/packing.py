@@ -9,6 +9,7 @@ exists. The plan is a table of length ranks, joined back to the pieces.
 from __future__ import annotations
 
 import re
+import zlib
 from array import array
 from collections import Counter
 from itertools import accumulate
@@ -80,15 +81,15 @@ def _pieces(path: str, end_id: int, size: int):
                 ids = _encoders[path].encode(text.as_py() or "") + end
                 n = len(ids) // 4
                 cuts = [0, *range(n % size or size, n + 1, size)]
-                rows += [(doc_id, i, a, b - a) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                rows += [(doc_id, i, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
                 held.append(ids)
-            columns = list(zip(*rows)) or [()] * 4
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64()]
+            columns = list(zip(*rows)) or [()] * 5
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             ids = pa.ListArray.from_arrays(
                 pa.array([0, *accumulate(columns[3])], pa.int32()), pa.array(np.frombuffer(b"".join(held), np.int32))
             )
             yield pa.RecordBatch.from_arrays(
-                [*[pa.array(c, t) for c, t in zip(columns, types)], ids], names=["id", "piece", "start", "length", "ids"]
+                [*[pa.array(c, t) for c, t in zip(columns, types)], ids], names=["id", "piece", "start", "length", "ids_crc32", "ids"]
             )
 
     return cut
@@ -146,19 +147,21 @@ def plan_packing(counts: dict[int, int], size: int) -> list[tuple[list[int], int
 def packed(
     docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", size: int = 1024, end_id: int = 2,
 ) -> DataFrame:
-    """``(id, piece, start, length, ids, sequence_id, offset)`` per piece of a document.
+    """``(id, piece, start, length, ids_crc32, ids, sequence_id, offset)`` per piece of a document.
 
     A document is the ids of its text by the ``tokenizer`` file, then ``end_id``; NULL
     counts as an empty text. Longer ones than ``size`` are cut so that only the first
     piece can be shorter. Pieces lie in their sequence from offset 0 without gaps, so a
-    sequence is the ``ids`` of its pieces in order of ``offset``.
+    sequence is the ``ids`` of its pieces in order of ``offset``. ``ids_crc32`` is the checksum of
+    the ids as little-endian 32-bit numbers; who selects it without ``ids`` moves no ids.
+    Texts may have any length.
     Repeated rows and ids are packed like any others.
     """
     spark = docs.sparkSession
     ship_package(spark)
     pieces = stored(
         docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-        .mapInArrow(_pieces(tokenizer, end_id, size), "id long, piece int, start long, length long, ids array<int>"), "pieces",
+        .mapInArrow(_pieces(tokenizer, end_id, size), "id long, piece int, start long, length long, ids_crc32 long, ids array<int>"), "pieces",
     )
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most ``size`` rows
     slots, taken, sequence = [], Counter(), 0
@@ -168,7 +171,7 @@ def packed(
             taken[length] += times
         sequence += times
     plan = spark.createDataFrame(slots, "slot_length long, first long, next long, shift long, offset long")
-    ranked = numbered(pieces, "length", F.struct("id", "piece", "start", F.xxhash64("ids")), "rank")
+    ranked = numbered(pieces, "length", F.struct("id", "piece", "start", "ids_crc32"), "rank")
     return ranked.join(
         F.broadcast(plan), (F.col("length") == F.col("slot_length")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("next"))
-    ).select("id", "piece", "start", "length", "ids", (F.col("rank") + F.col("shift")).alias("sequence_id"), "offset")
+    ).select("id", "piece", "start", "length", "ids_crc32", "ids", (F.col("rank") + F.col("shift")).alias("sequence_id"), "offset")
