@@ -23,7 +23,8 @@ def _measured(docs: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     model = jobs.learned_quality(docs, table(spark, sf_dir, "labels"))
-    return model.score(docs, score_col="_score").where(F.col("_score") >= jobs.QUALITY_THRESHOLD).drop("_score")
+    score = "score_" + "_".join(docs.columns)  # no column of ``docs`` has this name
+    return model.score(docs, score_col=score).where(F.col(score) >= jobs.QUALITY_THRESHOLD).drop(score)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
