@@ -2,7 +2,7 @@
 
 Every window of ``size`` bytes has a rarest gram, the one whose hash is least.
 Windows of equal text have the same one, so Spark sends each stretch of windows to
-the task of its gram and equal windows meet there. A task takes its stretches batch by
+the task of its gram and equal windows meet there. A task takes a gram's stretches batch by
 batch: a new batch gets an array of its suffixes, which is merge-scanned against the
 arrays of earlier batches, and arrays of equal size are merged, so that only a few
 exist. Only matches of ``size`` bytes count: suffixes are ordered by a digest of so
@@ -11,13 +11,15 @@ many bytes, where equal ones are neighbours as in the alphabetic order.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from barcast.llm.common import stored
+from barcast.llm.common import stored, task_count
 from barcast.session import ship_package
 
 GRAM = 16
@@ -30,9 +32,9 @@ def _grown(n: int) -> list[np.ndarray]:
     """The first ``n`` powers of the base and of its inverse, modulo 2**64."""
     if len(_powers[0]) < n:
         for i, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
-            steps = np.full(2 * n, base, np.uint64)
+            steps = np.full(n + n // 4, base, np.uint64)
             steps[0] = 1
-            _powers[i] = np.cumprod(steps, dtype=np.uint64)
+            _powers[i] = np.cumprod(steps, out=steps)
     return _powers
 
 
@@ -57,7 +59,7 @@ def _window_digests(sums: np.ndarray, size: int) -> np.ndarray:
     return _mixed((sums[size:] - sums[:n]) * _grown(len(sums))[1][:n])
 
 
-def stretches(data: bytes, size: int, section: int = 1 << 20):
+def stretches(data: bytes, size: int, section: int = 1 << 18):
     """``(start, end, gram, digest)`` arrays: stretches of bytes whose windows share their rarest gram.
 
     Every window of ``size`` bytes lies in exactly one of them. Long texts are taken in sections.
@@ -90,26 +92,49 @@ def _places(size: int):
     return place
 
 
-def _stretches(size: int):
-    """The distinct stretches of each batch, and how often it holds them."""
+_ZSTD = pa.Codec("zstd", 3)
+_PACK_ROWS = 5_000
+
+
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where rows begin that differ from the row before in any of the columns."""
+    return np.flatnonzero(np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0)))
+
+
+def _packed(texts: list[bytes], rows: np.ndarray) -> tuple[int, int, bytes]:
+    """The number of rows, the size of their values and texts, and these as one compressed value."""
+    text, start, end, gram, digest, n = rows
+    plain = np.array([gram, digest, n, end - start]).tobytes()
+    plain += b"".join(texts[i][a:b] for i, a, b in zip(text.tolist(), start.tolist(), end.tolist()))
+    return len(n), len(plain), _ZSTD.compress(plain, asbytes=True)
+
+
+def _stretches(size: int, groups: int):
+    """The distinct stretches of each batch and how often it holds them, packed by the group of their gram.
+
+    Neighbouring stretches overlap by almost ``size`` bytes; packed together they take much less room on the way.
+    """
 
     def cut(batches):
         for batch in batches:
-            seen: dict[tuple[int, int], list] = {}
-            for text in batch.column("text"):
-                data = text.as_py() or b""
-                for found in stretches(data, size):
-                    for start, end, gram, digest in zip(*[column.tolist() for column in found]):
-                        if (held := seen.get((gram, digest))) is None:
-                            seen[gram, digest] = [1, data[start:end]]
-                        else:
-                            held[0] += 1
-            counts, texts = zip(*seen.values()) if seen else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([g for g, _ in seen], pa.int64()), pa.array([d for _, d in seen], pa.int64()),
-                 pa.array(counts, pa.int64()), pa.array(texts, pa.binary())],
-                names=["gram", "digest", "n", "text"],
-            )
+            texts = [text.as_py() or b"" for text in batch.column("text")]
+            found = [
+                np.array([np.full(len(part[0]), i), *part]) for i, text in enumerate(texts) for part in stretches(text, size)
+            ]
+            if not found:
+                continue
+            rows = np.concatenate(found, axis=1)
+            del found
+            rows = rows[:, np.lexsort((rows[4], rows[3], rows[3] % groups))]
+            firsts = _starts(rows[3], rows[4])
+            rows = np.vstack([rows[:, firsts], np.diff(np.append(firsts, rows.shape[1]))])
+            opens = _starts(rows[3] % groups, np.arange(rows.shape[1]) // _PACK_ROWS)
+            for low, high in zip(opens, np.append(opens[1:], rows.shape[1])):
+                pack = (rows[3, low] % groups, *_packed(texts, rows[:, low:high]))
+                types = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([value], kind) for value, kind in zip(pack, types)], names=["group", "n", "size", "packed"]
+                )
 
     return cut
 
@@ -164,62 +189,53 @@ class SuffixLevels:
         return text[opens], first[opens], first[closes] + self.size
 
 
-def _merged(batches):
-    """Rows of each batch, those of one stretch (from several tasks) as one; input is sorted by gram and digest."""
-    last = None
-    for batch in batches:
-        rows = [last] if last else []
-        for gram, digest, n, text in zip(*[batch.column(c).to_pylist() for c in ("gram", "digest", "n", "text")]):
-            if rows and rows[-1][:2] == (gram, digest):
-                n += rows.pop()[2]
-            rows.append((gram, digest, n, text))
-        last = rows.pop() if rows else None
-        if rows:
-            yield rows
-    if last:
-        yield [last]
+def _groups(batches):
+    """The packs of each group as a list; input is sorted by group."""
+    packs = (row for batch in batches for row in zip(*[batch.column(c) for c in ("group", "n", "size", "packed")]))
+    for _, rows in groupby(packs, key=lambda row: row[0].as_py()):
+        yield [(n.as_py(), _ZSTD.decompress(packed.as_buffer(), size.as_py())) for _, n, size, packed in rows]
 
 
 def _repeats(size: int):
-    """Ranges that occur twice within each stretch; rows come sorted by gram and digest."""
+    """Ranges that occur twice within each stretch."""
 
     def scan(batches):
-        index, known = SuffixLevels(size), []
-
-        def take(rows: list[tuple]) -> None:
-            if rows:
-                index.add([r[3] for r in rows], np.array([r[2] > 1 for r in rows]))
-                known.extend((r[0], r[1], len(r[3])) for r in rows)
-
-        def ranges() -> pa.RecordBatch:
-            grams, digests, lengths = (np.array(c, np.int64) for c in zip(*known))
-            text, start, end = index.repeated(lengths - size + 1)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(grams[text]), pa.array(digests[text]), pa.array(start), pa.array(end)],
-                names=["gram", "digest", "low", "high"],
+        for packs in _groups(batches):
+            numbers = [np.frombuffer(plain, np.int64, 4 * n).reshape(4, n) for n, plain in packs]
+            pack = np.repeat(np.arange(len(packs)), [n for n, _ in packs])
+            start = np.concatenate([32 * n + np.cumsum(part[3]) - part[3] for (n, _), part in zip(packs, numbers)])
+            gram, digest, n, length = np.concatenate(numbers, axis=1)
+            order = np.lexsort((digest, gram))
+            # A stretch that several batches hold comes once, with the sum of its counts.
+            firsts = _starts(gram[order], digest[order])
+            n, rows = np.add.reduceat(n[order], firsts), order[firsts]
+            pack, start, gram, digest, length = (c[rows] for c in (pack, start, gram, digest, length))
+            plains, found = [memoryview(plain) for _, plain in packs], []
+            # One index takes neighbouring grams until it holds enough rows, or one frequent gram however long it is.
+            opens = _starts(gram)
+            opens = opens[_starts(opens // _PACK_ROWS)]
+            for low, high in zip(opens.tolist(), [*opens[1:].tolist(), len(gram)]):
+                index = SuffixLevels(size)
+                for at in range(low, high, _PACK_ROWS):
+                    part = slice(at, min(at + _PACK_ROWS, high))
+                    places = zip(pack[part].tolist(), start[part].tolist(), length[part].tolist())
+                    index.add([plains[p][a : a + k] for p, a, k in places], n[part] > 1)
+                text, first, end = index.repeated(length[low:high] - size + 1)
+                found.append((gram[low + text], digest[low + text], first, end))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(c)) for c in zip(*found)], names=["gram", "digest", "low", "high"]
             )
 
-        for rows in _merged(batches):
-            grams = [r[0] for r in rows]
-            more = next((i for i, g in enumerate(grams) if not known or g != known[-1][0]), len(rows))
-            take(rows[:more])
-            if more < len(rows):
-                if known:
-                    yield ranges()
-                index, known = SuffixLevels(size), []
-                take(rows[more:])
-        if known:
-            yield ranges()
-
     return scan
 
 
 def repeated_bytes(docs: DataFrame, size: int = 200) -> DataFrame:
     """``(key, version, low, high)``: bytes of ``docs(key, version, text)`` that a string of ``size`` bytes
     covers which also starts elsewhere. Ranges of one text may overlap."""
+    tasks = task_count(docs)
     found = (
-        docs.select("text").mapInArrow(_stretches(size), "gram long, digest long, n long, text binary")
-        .repartition("gram").sortWithinPartitions("gram", "digest")
+        docs.select("text").mapInArrow(_stretches(size, 4 * tasks), "group int, n long, size long, packed binary")
+        .repartitionById(tasks, "group").sortWithinPartitions("group")
         .mapInArrow(_repeats(size), "gram long, digest long, low long, high long")
     )
     places = docs.mapInArrow(_places(size), "key long, version long, start long, gram long, digest long")
