@@ -12,7 +12,7 @@ from barcast.llm.common import table
 from barcast.llm.kd_shards import kd_shards
 from barcast.llm.minhash_links import near_duplicates
 from barcast.llm.packing import packed
-from barcast.llm.piece_lattice import encoded
+from barcast.llm.piece_lattice import decoded, encoded
 from barcast.llm.pseudonyms import pseudonymised
 from barcast.llm.quality_rules import fit_quality_rules
 from barcast.llm.suffix_levels import without_repeated_strings
@@ -113,6 +113,6 @@ def link_near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
-    """SentencePiece ids of every document."""
+    """SentencePiece ids of every document, and the text that these ids stand for."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encoded(table(spark, base_dir, "documents"), model).withColumnRenamed("id", "doc_id")
+    return decoded(encoded(table(spark, base_dir, "documents"), model), model).withColumnRenamed("id", "doc_id")

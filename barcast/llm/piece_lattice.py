@@ -115,20 +115,42 @@ def encoded(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col:
     return rows.groupBy("part").cogroup(given.groupBy("part")).applyInArrow(_speller(pattern), "id long, ids array<int>")
 
 
-def decoded(encodings: DataFrame, model_file: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
-    """``encodings`` with the text of ``ids_col`` in ``text_col``; NULL ids give NULL."""
-    from pyspark.sql.types import StringType
+def _spellings(model_file: str) -> list[bytes]:
+    """UTF-8 bytes of every id of a model, then those of every id at the start of a text, then nothing."""
+    import sentencepiece
 
-    ship_package(encodings.sparkSession)
+    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
 
-    def spell(ids):
-        import sentencepiece
+    def spelling(i: int) -> bytes:
+        if model.is_byte(i):
+            return bytes([int(model.id_to_piece(i)[1:-1], 16)])
+        return b"" if model.is_control(i) else model.id_to_piece(i).replace(BLANK, " ").encode()
 
-        model = _models.setdefault(model_file, None) or sentencepiece.SentencePieceProcessor(model_file=model_file)
-        _models[model_file] = model
-        return None if ids is None else model.decode([int(i) for i in ids])
+    inside = [spelling(i) for i in range(model.get_piece_size())]
+    return [*inside, *(s.removeprefix(b" ") for s in inside), b""]
 
-    return encodings.withColumn(text_col, F.udf(spell, StringType(), useArrow=True)(F.col(ids_col)))
 
+def decoded(encodings: DataFrame, model_file: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
+    """``encodings`` with the text of ``ids_col`` in ``text_col``, looked up in the piece table.
 
-_models: dict[str, object] = {}
+    The blank that encoding puts before a text goes. NULL ids give NULL, no ids an empty text; ids
+    that the model lacks are left out, and bytes that form no character become U+FFFD.
+    """
+    spellings = _spellings(model_file)
+    known, widths = len(spellings) // 2, np.array([len(s) for s in spellings])
+
+    @F.arrow_udf("binary")
+    def spell(ids: pa.Array) -> pa.Array:
+        sizes = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes)
+        rows = ids.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        rows = np.where((rows >= 0) & (rows < known), rows, 2 * known)
+        first = (ends - sizes)[sizes > 0]
+        rows[first] = np.minimum(rows[first] + known, 2 * known)
+        # The chosen pieces stand one after the other in memory: texts need only new bounds.
+        found = pa.array(spellings, pa.binary()).take(pa.array(rows))
+        stops = np.append(0, np.cumsum(widths[rows]))[np.append(0, ends)].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(stops), found.buffers()[2] or pa.py_buffer(b"")])
+
+    text = F.make_valid_utf8(spell(F.col(ids_col)).cast("string"))
+    return encodings.withColumn(text_col, F.when(F.col(ids_col).isNotNull(), text))

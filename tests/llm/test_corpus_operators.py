@@ -272,6 +272,20 @@ def test_pieces_equal_the_model_and_decode(docs, texts):
         assert list(r["ids"]) == model.encode(text) and r["text"] == text
 
 
+def test_decoding_of_odd_ids(spark):
+    """Ids made up for the test: missing and unknown ones, half a character, blanks in front."""
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    half = [model.piece_to_id(f"<0x{b:02X}>") for b in "日".encode()[:2]]
+    some = [None, [], model.encode("a b"), [10**6, None, -1], model.encode("  x"), [*model.encode("a"), *half], model.encode("日")]
+    rows = spark.createDataFrame([(i, ids, "clash") for i, ids in enumerate(some)], "i int, ids array<int>, text string").repartition(1)
+    texts = [r["text"] for r in piece_lattice.decoded(rows, path).orderBy("i").collect()]
+    assert texts == [None, "", "a b", "", "  x", "a\ufffd", "日"]
+    assert piece_lattice.decoded(rows.limit(0), path).count() == 0
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicates(none).count() == repeated_passages(none).count() == 0
