@@ -159,3 +159,12 @@ def test_recursive_forecast_with_gap(spark):
     want = brute_recursion(closes[-14:], f0, weights, 30)
     assert got == pytest.approx(want, rel=1e-9)
     assert got[0] == got[1]  # the stale row is scored again while the window has a gap
+
+
+def test_each_forecast_step_scores_once(spark):
+    # Made-up state; the weight is a number that stands nowhere else in the plan.
+    row = ("ONE", dt.date(2024, 1, 31), [float(i) for i in range(FC.STATE_CLOSES)], *[1.0] * len(FT.FEATURE_COLS))
+    schema = "ticker string, origin date, closes array<double>, " + ", ".join(f"{c} double" for c in FT.FEATURE_COLS)
+    out = FC.recursive_forecast_expr(spark.createDataFrame([row], schema), FC.linear_score({"close_lag_1": 0.87654321}), 3)
+    assert out._jdf.queryExecution().analyzed().toString().count("0.87654321") == 1
+    assert out.count() == 3
