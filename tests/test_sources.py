@@ -183,3 +183,19 @@ def test_numbers_are_decimal_text(spark):
     texts = {"12f": None, "1d": None, " 1.5 ": 1.5, "-2e3": -2000.0, ".5": 0.5, "": None}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_number("t").alias("n")).collect()
     assert [r["n"] for r in rows] == list(texts.values())
+
+
+def test_files_of_small_rows_are_written_by_many_tasks(spark, tmp_path):
+    # Made-up forecasts: one short row for each of 64 tickers.
+    rows = spark.range(64).select(
+        F.concat(F.lit("T"), "id").alias("ticker"), F.lit("2024-01-01").cast("date").alias("date"), F.lit(1.5).alias("predicted_close"))
+    context = spark.sparkContext
+    context.setJobGroup("small-files", "one file per ticker")
+    try:
+        paths = EX.write_per_key_csv(rows, str(tmp_path), "predictions_{}.csv", EX.FORECAST_CSV_COLUMNS)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    last = max(tracker.getJobIdsForGroup("small-files"))
+    assert max(tracker.getStageInfo(s).numTasks for s in tracker.getJobInfo(last).stageIds) > 8
+    assert len(set(paths)) == 64 == EX.read_forecast_csvs(spark, f"{tmp_path}/predictions_*.csv").count()
