@@ -1,26 +1,31 @@
-"""SentencePiece ids of texts by a relational lattice, and texts from ids.
-
-Texts are cut into words wherever no piece of the model reaches across, and words (with
-the blanks before them) are encoded once each, however often they occur:
-all their substrings are joined to the piece table, the matches of a word form its
-lattice, and a fold over the matches in order of score joins neighbouring pieces. For
-the merge-ordered (BPE) models this serves, that fold gives the ids of the model's own
-encoder, which a best-path search over summed scores does not.
+"""SentencePiece ids of texts by a lattice of pieces, and texts from ids.
+
+Texts are cut into words wherever no piece of the model reaches across, and a task encodes
+the words it meets often (with the blanks before them) once: all substrings of a word are
+looked up in the piece table, the matches form its lattice, and a fold over them in order
+of score joins neighbouring pieces. For the merge-ordered (BPE) models this serves, that
+fold gives the ids of the model's own encoder, which a best-path search over summed scores
+does not.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
+from collections.abc import Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.common import task_count
 from barcast.session import ship_package
 
 BLANK = "▁"
+#: Words, and characters in each, whose ids a task keeps at hand; others are encoded anew each time.
+KNOWN_WORDS = 200_000
+KNOWN_LENGTH = 40
 
 
 def piece_table(model_file: str) -> list[tuple[str, int, int]]:
@@ -33,7 +38,7 @@ def piece_table(model_file: str) -> list[tuple[str, int, int]]:
 
 
 def word_pattern(pieces: list[str]) -> str:
-    """A pattern, for Python and Java alike, of stretches of text that no piece reaches across.
+    """A pattern of stretches of text that no piece reaches across.
 
     Characters that stand next to each other in some piece are of one kind, as are those
     they are linked to through others. A word is a run of one kind with the blanks before it.
@@ -48,46 +53,55 @@ def word_pattern(pieces: list[str]) -> str:
     return f"{BLANK}*(?:{'|'.join([*runs, f'[^{BLANK}]'])})|{BLANK}+"
 
 
-def _joined(bounds: Column, edge: Column) -> Column:
-    """``bounds`` without the one between the two pieces that ``edge`` joins, if it joins two."""
-    inside = F.filter(bounds, lambda b: (b > edge["start"]) & (b < edge["stop"]))
-    joins = (F.size(inside) == 1) & F.array_contains(bounds, edge["start"]) & F.array_contains(bounds, edge["stop"])
-    return F.when(joins, F.array_except(bounds, inside)).otherwise(bounds)
-
-
-def encoded_words(words: DataFrame, pieces: DataFrame, longest: int, first_byte: int) -> DataFrame:
-    """``(word, parts, ids)`` for distinct ``words(word, parts)``; characters without a piece become their UTF-8 bytes."""
-    spans = (
-        words.withColumn("start", F.explode(F.expr("sequence(0, length(word) - 1)")))
-        .withColumn("stop", F.explode(F.expr(f"sequence(start + 1, least(length(word), start + {longest}))")))
-    )
-    edges = spans.join(F.broadcast(pieces), F.expr("substring(word, start + 1, stop - start)") == F.col("piece"), "left")
-    lattice = edges.where("id IS NOT NULL OR stop = start + 1").groupBy("word").agg(
-        F.first("parts").alias("parts"), F.sort_array(F.collect_list(F.struct("rank", "start", "stop", "id"))).alias("edges")
-    )
-    merges = F.filter("edges", lambda e: e["stop"] > e["start"] + 1)
-    folded = lattice.withColumn("bounds", F.aggregate(merges, F.expr("sequence(0, length(word))"), _joined))
-
-    def token(start: Column, i: Column) -> Column:
-        stop = F.get("bounds", i + 1)
-        match = F.filter("edges", lambda e: (e["start"] == start) & (e["stop"] == stop))[0]["id"]
-        code = F.hex(F.encode(F.substring("word", start + 1, F.lit(1)), "UTF-8"))
-        in_bytes = F.transform(F.sequence(F.lit(0), (F.length(code) / 2 - 1).cast("int")), lambda k: (
-            F.conv(F.substring(code, (k * 2 + 1).cast("int"), F.lit(2)), 16, 10).cast("int") + first_byte))
-        return F.when(match.isNotNull(), F.array(match)).otherwise(in_bytes)
-
-    starts = F.slice("bounds", F.lit(1), F.size("bounds") - 1)
-    return folded.select("word", "parts", F.flatten(F.transform(starts, token)).alias("ids"))
-
-
-def _speller(pattern: str):
-    def spell(key, texts: pa.Table, words: pa.Table) -> pa.Table:
-        known = dict(zip(words.column("word").to_pylist(), (np.array(i.as_py(), np.int32) for i in words.column("ids"))))
-        ids = []
-        for text in texts.column("text"):
-            found = re.findall(pattern, BLANK + text.as_py().replace(" ", BLANK)) if text.as_py() else []
-            ids.append(np.concatenate([known[w] for w in found]) if found else np.empty(0, np.int32))
-        return pa.table({"id": texts.column("id"), "ids": pa.array(ids, pa.list_(pa.int32()))})
+def beginnings(table: list[tuple[str, int, int]]) -> dict[str, tuple[int, ...]]:
+    """``(rank, id)`` of every piece, and nothing for what only begins longer pieces."""
+    begun = dict.fromkeys((piece[:stop] for piece, _, _ in table for stop in range(1, len(piece))), ())
+    return begun | {piece: (rank, i) for piece, i, rank in table}
+
+
+def word_ids(word: str, begun: dict[str, tuple[int, ...]], first_byte: int) -> bytes:
+    """Ids of a word's pieces as 32-bit numbers; characters without a piece become their UTF-8 bytes."""
+    size, lattice = len(word), []
+    for start in range(size - 1):
+        for stop in range(start + 2, size + 1):
+            found = begun.get(word[start:stop])
+            if found:
+                lattice.append((found[0], start, stop, found[1]))
+            elif found is None:
+                break
+    lattice.sort()
+    ends = [*range(1, size + 1), 0]  # where the piece from each place ends; 0 where none starts
+    joined = {}
+    for _, start, stop, piece in lattice:
+        middle = ends[start]
+        if middle and ends[middle] == stop:
+            ends[start], ends[middle], joined[start] = stop, 0, piece
+    ids, start = array("i"), 0
+    while start < size:
+        if start in joined:
+            ids.append(joined[start])
+        else:
+            found = begun.get(word[start])
+            ids.extend(found[1:] if found else [first_byte + byte for byte in word[start].encode()])
+        start = ends[start]
+    return ids.tobytes()
+
+
+def _speller(table: list[tuple[str, int, int]], first_byte: int):
+    pattern = word_pattern([piece for piece, _, _ in table])
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = re.compile(pattern)
+        fresh = partial(word_ids, begun=beginnings(table), first_byte=first_byte)
+        known = lru_cache(KNOWN_WORDS)(fresh)
+        for batch in batches:
+            ids = []
+            for text in batch.column("text").to_pylist():
+                found = words.findall(BLANK + text.replace(" ", BLANK)) if text else ()
+                ids.append(b"".join([known(word) if len(word) <= KNOWN_LENGTH else fresh(word) for word in found]))
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), lists], ["id", "ids"])
 
     return spell
 
@@ -95,24 +109,12 @@ def _speller(pattern: str):
 def encoded(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", first_byte: int = 3) -> DataFrame:
     """``(id, ids)`` for every row; NULL and empty texts have no ids. Ids may repeat or be NULL.
 
-    ``first_byte`` is the id of the piece for byte 0. Documents are dealt into groups;
-    each group meets the encodings of its own words only.
+    ``first_byte`` is the id of the piece for byte 0. Texts are encoded where they are read: only the
+    piece table, whose size the model sets, travels to the tasks.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    table = piece_table(model_file)
-    pieces = spark.createDataFrame(table, "piece string, id int, rank long")
-    text = F.col(text_col).cast("string")
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.pmod(F.xxhash64(id_col, text_col), F.lit(task_count(docs))).alias("part"))
-    pattern = word_pattern([p for p, _, _ in table])
-    words = F.regexp_extract_all(F.concat(F.lit(BLANK), F.translate("text", " ", BLANK)), F.lit(pattern), F.lit(0))
-    used = (
-        rows.where("text <> ''").select("part", F.explode(F.array_distinct(words)).alias("word"))
-        .groupBy("word").agg(F.collect_set("part").alias("parts"))
-    )
-    spelled = encoded_words(used, pieces, max(len(p) for p, _, _ in table), first_byte)
-    given = spelled.select(F.explode("parts").alias("part"), "word", "ids")
-    return rows.groupBy("part").cogroup(given.groupBy("part")).applyInArrow(_speller(pattern), "id long, ids array<int>")
+    ship_package(docs.sparkSession)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    return rows.mapInArrow(_speller(piece_table(model_file), first_byte), "id long, ids array<int>")
 
 
 def _spellings(model_file: str) -> list[bytes]:

@@ -272,6 +272,18 @@ def test_pieces_equal_the_model_and_decode(docs, texts):
         assert list(r["ids"]) == model.encode(text) and r["text"] == text
 
 
+def test_long_words_are_encoded_where_they_are_read(spark):
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(letters, k=6000)) for letters in ("etaoinshr", "x", "日本語のを", "a1-\u00e9")]
+    rows = piece_lattice.encoded(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path)
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert [list(r["ids"]) for r in rows.orderBy("id").collect()] == [model.encode(t) for t in texts]
+
+
 def test_decoding_of_odd_ids(spark):
     """Ids made up for the test: missing and unknown ones, half a character, blanks in front."""
     import sentencepiece
