@@ -199,3 +199,30 @@ def test_files_of_small_rows_are_written_by_many_tasks(spark, tmp_path):
     last = max(tracker.getJobIdsForGroup("small-files"))
     assert max(tracker.getStageInfo(s).numTasks for s in tracker.getJobInfo(last).stageIds) > 8
     assert len(set(paths)) == 64 == EX.read_forecast_csvs(spark, f"{tmp_path}/predictions_*.csv").count()
+
+
+def test_exports_rename_plainly_and_replace_earlier_files(spark, tmp_path, monkeypatch):
+    moved, find = [], EX._fs
+
+    class Watched:
+        def __init__(self, fs):
+            self.fs = fs
+
+        def __getattr__(self, name):
+            return getattr(self.fs, name)
+
+        def rename(self, source, target):
+            moved.append(target.getName())
+            return self.fs.rename(source, target)
+
+    def watched(session, path):
+        fs, place = find(session, path)
+        return Watched(fs), place
+
+    monkeypatch.setattr(EX, "_fs", watched)
+    for price, tickers in ((1.0, ["A", "B"]), (2.0, ["B", "C"])):
+        rows = spark.createDataFrame([(t, dt.date(2025, 1, 1), price) for t in tickers], "ticker string, date date, predicted_close double")
+        EX.write_per_key_csv(rows, str(tmp_path), "predictions_{}.csv", EX.FORECAST_CSV_COLUMNS)
+    assert sorted(moved) == ["predictions_A.csv", "predictions_B.csv", "predictions_C.csv"]
+    saved = EX.read_forecast_csvs(spark, f"{tmp_path}/predictions_*.csv").collect()
+    assert {r["ticker"]: r["predicted_close"] for r in saved} == {"A": 1.0, "B": 2.0, "C": 2.0}
