@@ -26,6 +26,8 @@ BLANK = "▁"
 #: Words, and characters in each, whose ids a task keeps at hand; others are encoded anew each time.
 KNOWN_WORDS = 200_000
 KNOWN_LENGTH = 40
+#: Texts that a task works on at a time: Spark hands over thousands, whose ids take several times their space.
+TEXTS_AT_ONCE = 500
 
 
 def piece_table(model_file: str) -> list[tuple[str, int, int]]:
@@ -94,7 +96,7 @@ def _speller(table: list[tuple[str, int, int]], first_byte: int):
         words = re.compile(pattern)
         fresh = partial(word_ids, begun=beginnings(table), first_byte=first_byte)
         known = lru_cache(KNOWN_WORDS)(fresh)
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             ids = []
             for text in batch.column("text").to_pylist():
                 found = words.findall(BLANK + text.replace(" ", BLANK)) if text else ()
@@ -141,8 +143,7 @@ def decoded(encodings: DataFrame, model_file: str, ids_col: str = "ids", text_co
     spellings = _spellings(model_file)
     known, widths = len(spellings) // 2, np.array([len(s) for s in spellings])
 
-    @F.arrow_udf("binary")
-    def spell(ids: pa.Array) -> pa.Array:
+    def texts(ids: pa.Array) -> pa.Array:
         sizes = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes)
         rows = ids.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -154,5 +155,9 @@ def decoded(encodings: DataFrame, model_file: str, ids_col: str = "ids", text_co
         stops = np.append(0, np.cumsum(widths[rows]))[np.append(0, ends)].astype(np.int32)
         return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(stops), found.buffers()[2] or pa.py_buffer(b"")])
 
+    @F.arrow_udf("binary")
+    def spell(ids: pa.Array) -> pa.Array:
+        return pa.concat_arrays([texts(ids.slice(at, TEXTS_AT_ONCE)) for at in range(0, max(1, len(ids)), TEXTS_AT_ONCE)])
+
     text = F.make_valid_utf8(spell(F.col(ids_col)).cast("string"))
     return encodings.withColumn(text_col, F.when(F.col(ids_col).isNotNull(), text))

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -302,3 +303,15 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicates(none).count() == repeated_passages(none).count() == 0
     assert kd_shards(none).count() == packed(none, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).count() == 0
+
+
+def test_large_batches_of_texts_are_encoded_and_decoded_in_small_parts(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    # made-up texts
+    texts = [None if i % 7 == 0 else f"text {i} of many" * (i % 3) for i in range(2 * piece_lattice.TEXTS_AT_ONCE + 1)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(len(texts))), "text": texts})
+    parts = list(piece_lattice._speller(piece_lattice.piece_table(path), 3)(iter([batch])))
+    assert [part.num_rows for part in parts] == [piece_lattice.TEXTS_AT_ONCE, piece_lattice.TEXTS_AT_ONCE, 1]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {r["id"]: (r["ids"], r["text"]) for r in piece_lattice.decoded(piece_lattice.encoded(rows, path), path).collect()}
+    assert found == {i: (ids, texts[i] or "") for part in parts for i, ids in zip(*part.to_pydict().values())}
