@@ -168,3 +168,18 @@ def test_each_forecast_step_scores_once(spark):
     out = FC.recursive_forecast_expr(spark.createDataFrame([row], schema), FC.linear_score({"close_lag_1": 0.87654321}), 3)
     assert out._jdf.queryExecution().analyzed().toString().count("0.87654321") == 1
     assert out.count() == 3
+
+
+def test_latest_versions_are_taken_whole_and_without_sorting(spark):
+    # Made-up versions of one bar: the later one lacks a close and has a NaN open.
+    old = ("GAPS", START, 1.0, 1.0, 1.0, 1.0, 1.0, 10, dt.datetime(2024, 2, 1))
+    new = ("GAPS", START, float("nan"), 2.0, 2.0, None, 2.0, None, dt.datetime(2024, 2, 2))
+    bars = spark.createDataFrame([new, old], VERSION_SCHEMA)
+    daily = spark.createDataFrame([("GAPS", START, 0.5), ("GAPS", START + dt.timedelta(days=1), 0.1)],
+                                  "ticker string, day date, sentiment double")
+    current, merged = B.current_bars(bars), FT.merge_sentiment_versions(bars, daily)
+    expected = ("GAPS", START, None, 2.0, 2.0, None, 2.0, None)
+    assert [tuple(r) for r in current.collect()] == [expected]
+    assert [tuple(r) for r in merged.collect()] == [(*expected, 0.5)]
+    for rows in (current, merged):
+        assert "SortAggregate" not in rows._jdf.queryExecution().toString()
